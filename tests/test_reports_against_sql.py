@@ -6,10 +6,10 @@ tables (nulls, repeated rows, repeated keys).
 
 import pytest
 
-from rateflow.plans import ingest, profile
+from rateflow.plans import ingest, profile, text
 from tests.oracle import SQL_DIR, assert_same_rows, duckdb_rows, sql_for
 
-PLAN_MODULES = [ingest, profile]
+PLAN_MODULES = [ingest, profile, text]
 
 
 def plan_for(name):
