@@ -7,6 +7,7 @@ shared folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,17 +17,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder.
 
     Reads the folder set on the session (``spark.checkpoint.dir`` or
-    ``SparkContext.setCheckpointDir``); raises if none is set, because a
-    machine-local fallback would not survive the loss of an executor.
+    ``SparkContext.setCheckpointDir``). On a cluster it must be set: a
+    machine-local folder would not survive the loss of an executor. Only a
+    single-machine ``local`` session without one gets a scratch folder,
+    created once and kept for the rest of the session.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder the "
-            "whole cluster can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a shared folder the "
+                "whole cluster can reach"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="rateflow-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -45,6 +50,21 @@ def is_bounded(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Spread a narrow input over the cluster before a Python stage.
+
+    A large input already has many partitions and is left alone; a small
+    one read from a few big files is round-robin repartitioned so the Python
+    workers of every core share it, not one.
+    """
+    if df.isStreaming:
+        return df
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 

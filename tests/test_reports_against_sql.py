@@ -6,10 +6,10 @@ tables (nulls, repeated rows, repeated keys).
 
 import pytest
 
-from rateflow.plans import evaluation, ingest, profile, text
+from rateflow.plans import evaluation, features, ingest, profile, text
 from tests.oracle import SQL_DIR, assert_same_rows, duckdb_rows, sql_for
 
-PLAN_MODULES = [ingest, profile, text, evaluation]
+PLAN_MODULES = [ingest, profile, text, evaluation, features]
 
 
 def plan_for(name):
