@@ -152,19 +152,50 @@ def fit_feature_encoding(
     as the training split. Returns a ``PipelineModel`` whose transform adds
     ``features``.
     """
-    fit_on = cleaned if fit_rows is None else cleaned.where(fit_rows)
-    text_model = Pipeline(stages=text_stages(stop_words)).fit(fit_on)
-    with_text = text_model.transform(fit_on).persist()
-    try:
-        idf = IDF(inputCol="term_freqs", outputCol="tfidf", minDocFreq=1).fit(with_text)
-        indexer, cat_encoder = fit_category_encoders(with_text, unseen)
-        count_encoder = fit_count_encoder(with_text, unseen)
-    finally:
-        with_text.unpersist()
+    model, _ = fit_and_encode(cleaned, stop_words, unseen, fit_rows, encode_rows=False)
+    return model
+
+
+def fit_and_encode(
+    cleaned: DataFrame,
+    stop_words: list[str],
+    unseen: str = "error",
+    fit_rows: F.Column | None = None,
+    encode_rows: bool = True,
+):
+    """Fit the feature pipeline and encode the same rows, stemming them once.
+
+    The text stages run once over all rows and are cached; the estimators
+    fit on the cached rows (or the ``fit_rows`` subset) and the remaining
+    stages encode them. Returns (model, ``CachedRows``): write the rows,
+    then call ``release()`` to drop the cache they read.
+    """
+    text_model = Pipeline(stages=text_stages(stop_words)).fit(cleaned)
+    with_text = text_model.transform(cleaned).persist()
+    fit_on = with_text if fit_rows is None else with_text.where(fit_rows)
+    idf = IDF(inputCol="term_freqs", outputCol="tfidf", minDocFreq=1).fit(fit_on)
+    indexer, cat_encoder = fit_category_encoders(fit_on, unseen)
+    count_encoder = fit_count_encoder(fit_on, unseen)
     assembler = VectorAssembler(inputCols=VECTOR_COLUMNS, outputCol="features")
-    return PipelineModel(
-        stages=[*text_model.stages, idf, indexer, CountsAsDoubles(), cat_encoder, count_encoder, assembler]
-    )
+    encoding_stages = [idf, indexer, CountsAsDoubles(), cat_encoder, count_encoder, assembler]
+    model = PipelineModel(stages=[*text_model.stages, *encoding_stages])
+    if not encode_rows:
+        with_text.unpersist()
+        return model, None
+    encoded = PipelineModel(stages=encoding_stages).transform(encodable(with_text))
+    encoded = with_compact_metadata(encoded, "features").withColumn("label", binary_label("star_rating"))
+    return model, CachedRows(encoded, with_text)
+
+
+class CachedRows:
+    """Encoded rows plus the cache they read; release it once they are written."""
+
+    def __init__(self, rows: DataFrame, cache: DataFrame):
+        self.rows = rows
+        self._cache = cache
+
+    def release(self) -> None:
+        self._cache.unpersist()
 
 
 class CountsAsDoubles(Transformer, DefaultParamsReadable, DefaultParamsWritable):

@@ -40,17 +40,21 @@ MAX_TUNING_SETTINGS = 10_000
 RECIPE_VERSION = "1"
 
 
+MODEL_ROW_COLUMNS = ["review_id", "star_rating", "label", "features", "u"]
+
+
 def model_rows(spark: SparkSession, tables_dir: str, stop_words: list[str] | None = None):
     """Fit the feature encoding on all cleaned rows and encode them.
 
-    Returns (encoding, rows) where rows hold review_id, star_rating, label,
-    features and ``u``, the split draw taken per cleaned row before encoding.
+    Returns (encoding, cached rows) where the rows hold review_id,
+    star_rating, label, features and ``u``, the split draw taken per cleaned
+    row before encoding. Release the cache once the rows are written.
     """
     words = stop_words if stop_words is not None else stop_word_list(read_stop_words(spark, tables_dir))
     base = with_uniform(cleaned(spark, tables_dir), SPLIT_SEED)
-    enc = encoding.fit_feature_encoding(base, words)
-    rows = encoding.encode(enc, base).select("review_id", "star_rating", "label", "features", "u")
-    return enc, rows
+    enc, encoded = encoding.fit_and_encode(base, words)
+    encoded.rows = encoded.rows.select(*MODEL_ROW_COLUMNS)
+    return enc, encoded
 
 
 def train_rows(rows: DataFrame) -> DataFrame:
@@ -114,9 +118,12 @@ def store_features(spark: SparkSession, tables_dir: str, target: str) -> None:
     Writing the rows (with their split draw) and reading them back fixes
     the split and cuts the lineage before any model is fitted.
     """
-    enc, rows = model_rows(spark, tables_dir)
-    enc.write().save(f"{target}/encoding")
-    rows.write.mode("errorifexists").parquet(f"{target}/model_rows")
+    enc, encoded = model_rows(spark, tables_dir)
+    try:
+        enc.write().save(f"{target}/encoding")
+        encoded.rows.write.mode("errorifexists").parquet(f"{target}/model_rows")
+    finally:
+        encoded.release()
 
 
 def store_tuned_model(spark: SparkSession, tables_dir: str, run: TrainedModel, target: str, parallelism: int = 4) -> None:
