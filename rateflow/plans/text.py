@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rateflow.operators import text_features as tf
 from rateflow.plans.common import cleaned
+from rateflow.session import reliable_checkpoint
 from rateflow.sources.tables import read_stop_words
 
 # Share of all stem occurrences a stem needs to count as frequent.
@@ -54,10 +55,14 @@ def hashed_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def idf_table(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(hashed term counts, IDF weights) over all cleaned rows; counts are cached."""
-    rows = stemmed_rows(spark, tables_dir).select("review_id", "stems").persist()
-    documents = rows.count()
-    counts = tf.hashed_term_counts(rows).persist()
+    """(hashed term counts, IDF weights) over all cleaned rows.
+
+    The document count needs no stemming, so it is a plain count of the
+    cleaned rows. The term counts are checkpointed once, so the weights and
+    the weighted counts both read them without stemming the text again.
+    """
+    documents = cleaned(spark, tables_dir).count()
+    counts = reliable_checkpoint(tf.hashed_term_counts(stemmed_rows(spark, tables_dir)))
     return counts, tf.idf_weights(counts, documents)
 
 
