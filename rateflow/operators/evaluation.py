@@ -22,7 +22,16 @@ from rateflow.operators.cleaning import cleaned_condition, with_rating
 from rateflow.session import reliable_checkpoint
 
 # Score ranges for the two-level running sums; each range is one window task.
-DEFAULT_SCORE_RANGES = 64
+# By default a range holds about SCORES_PER_RANGE distinct scores.
+MIN_SCORE_RANGES = 64
+MAX_SCORE_RANGES = 20_000
+SCORES_PER_RANGE = 500_000
+
+
+def score_ranges(distinct_scores: int) -> int:
+    """How many score ranges to use for ``distinct_scores`` distinct scores."""
+    wanted = math.ceil(distinct_scores / SCORES_PER_RANGE)
+    return max(MIN_SCORE_RANGES, min(MAX_SCORE_RANGES, wanted))
 
 
 def stand_in_predictions(listed: DataFrame) -> DataFrame:
@@ -96,7 +105,7 @@ def score_groups(df: DataFrame, label: str = "label", score: str = "score") -> D
     )
 
 
-def cumulative_by_score(groups: DataFrame, ranges: int = DEFAULT_SCORE_RANGES) -> DataFrame:
+def cumulative_by_score(groups: DataFrame, ranges: int = MIN_SCORE_RANGES) -> DataFrame:
     """Add to each distinct score the totals of all higher scores.
 
     Output columns: score, pos, neg, pos_above, neg_above and rank (how many
@@ -144,17 +153,17 @@ def _class_totals(groups: DataFrame):
     return int(row.p), int(row.n), int(row.d)
 
 
-def roc_curve(df: DataFrame, label: str = "label", score: str = "score", ranges: int = DEFAULT_SCORE_RANGES) -> DataFrame:
+def roc_curve(df: DataFrame, label: str = "label", score: str = "score", ranges: int | None = None) -> DataFrame:
     """ROC points: (0, 0) with null threshold, then one point per distinct
     score in descending order with fpr and tpr of rows scoring at least it.
     No rows when either class is absent."""
     spark = df.sparkSession
     groups = reliable_checkpoint(score_groups(df, label, score))
-    p, n, _ = _class_totals(groups)
+    p, n, d = _class_totals(groups)
     schema = "point int, threshold double, fpr double, tpr double"
     if p == 0 or n == 0:
         return spark.createDataFrame([], schema)
-    cum = cumulative_by_score(groups, ranges)
+    cum = cumulative_by_score(groups, ranges or score_ranges(d))
     points = cum.select(
         (F.col("rank") + F.lit(1)).cast("int").alias("point"),
         F.col("score").alias("threshold"),
@@ -165,7 +174,7 @@ def roc_curve(df: DataFrame, label: str = "label", score: str = "score", ranges:
     return origin.unionByName(points)
 
 
-def area_under_roc(df: DataFrame, label: str = "label", score: str = "score", ranges: int = DEFAULT_SCORE_RANGES) -> DataFrame:
+def area_under_roc(df: DataFrame, label: str = "label", score: str = "score", ranges: int | None = None) -> DataFrame:
     """Exact trapezoid area under the ROC curve, tied scores as one point.
 
     Equals the probability that a random positive outscores a random
@@ -173,16 +182,16 @@ def area_under_roc(df: DataFrame, label: str = "label", score: str = "score", ra
     """
     spark = df.sparkSession
     groups = reliable_checkpoint(score_groups(df, label, score))
-    p, n, _ = _class_totals(groups)
+    p, n, d = _class_totals(groups)
     if p == 0 or n == 0:
         return spark.createDataFrame([(None,)], "auc double")
-    cum = cumulative_by_score(groups, ranges)
+    cum = cumulative_by_score(groups, ranges or score_ranges(d))
     area = F.sum(F.col("neg") * (F.col("pos_above") + F.col("pos") / F.lit(2.0)))
     return cum.agg((area / F.lit(float(p) * float(n))).alias("auc"))
 
 
 def approx_area_under_roc(
-    df: DataFrame, label: str = "label", score: str = "score", max_points: int = 1000, ranges: int = DEFAULT_SCORE_RANGES
+    df: DataFrame, label: str = "label", score: str = "score", max_points: int = 1000, ranges: int | None = None
 ) -> DataFrame:
     """Area under a ROC curve reduced to at most ``max_points`` thresholds.
 
@@ -196,7 +205,7 @@ def approx_area_under_roc(
     if p == 0 or n == 0:
         return spark.createDataFrame([(None,)], "auc double")
     per_point = max(1, math.ceil(d / max_points))
-    cum = cumulative_by_score(groups, ranges)
+    cum = cumulative_by_score(groups, ranges or score_ranges(d))
     merged = cum.groupBy(F.floor(F.col("rank") / F.lit(per_point)).alias("bin")).agg(
         F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), F.min("pos_above").alias("pos_above")
     )

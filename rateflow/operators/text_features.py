@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from rateflow.functions import stemmer
 from rateflow.functions.text import binary_label, tokens
-from rateflow.session import is_bounded, spread_for_python
+from rateflow.session import is_bounded, spread_narrow_input
 
 NUM_BUCKETS = 1 << 18
 
@@ -57,7 +57,7 @@ def stem_udf():
 
 def stem_tokens(df: DataFrame, in_col: str = "kept", out_col: str = "stems") -> DataFrame:
     """Replace each token by its Porter2 stem, in order, repeats kept."""
-    return spread_for_python(df).withColumn(out_col, stem_udf()(F.col(in_col)))
+    return spread_narrow_input(df).withColumn(out_col, stem_udf()(F.col(in_col)))
 
 
 def hashing_tf(in_col: str = "stems", out_col: str = "term_freqs", num_features: int = NUM_BUCKETS) -> HashingTF:

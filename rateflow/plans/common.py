@@ -9,13 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rateflow.operators.cleaning import clean_reviews, usable_rows
+from rateflow.session import spread_narrow_input
 from rateflow.sources.manifest import listed_rows
 from rateflow.sources.tables import read_manifest, read_reviews
 
 
 def listed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw rows of manifest-listed files, all 17 columns, repeats kept."""
-    return listed_rows(read_reviews(spark, tables_dir), read_manifest(spark, tables_dir))
+    """Raw rows of manifest-listed files, all 17 columns, repeats kept.
+
+    The semi join is narrow (the manifest side is broadcast); an input with
+    fewer splits than cores is then spread so cleaning runs on all of them.
+    """
+    return spread_narrow_input(listed_rows(read_reviews(spark, tables_dir), read_manifest(spark, tables_dir)))
 
 
 def usable(spark: SparkSession, tables_dir: str) -> DataFrame:

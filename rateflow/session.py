@@ -50,12 +50,13 @@ def is_bounded(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def spread_for_python(df: DataFrame) -> DataFrame:
-    """Spread a narrow input over the cluster before a Python stage.
+def spread_narrow_input(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than cores over all of them.
 
-    A large input already has many partitions and is left alone; a small
-    one read from a few big files is round-robin repartitioned so the Python
-    workers of every core share it, not one.
+    A large input already has many splits and is left alone (no shuffle). A
+    small one stored in a few large row groups would otherwise be cleaned,
+    tokenised and stemmed by one task, so it is round-robin repartitioned.
+    Column pruning still applies below the repartition.
     """
     if df.isStreaming:
         return df

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rateflow.schema import (
     MANIFEST_SCHEMA,
@@ -60,3 +61,40 @@ def read_review_files(
     return spark.read.schema(REVIEW_LINE_SCHEMA).options(**options).csv(
         list(paths), sep=sep, header=True
     )
+
+
+def with_file_lineage(rows: DataFrame) -> DataFrame:
+    """Add ``file_name`` (base name of the source file) and ``ingested_at``
+    (the file's modification time) from the scan's file metadata."""
+    return rows.select(
+        "*",
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("ingested_at"),
+    )
+
+
+def scan_manifest(
+    spark: SparkSession,
+    manifest: DataFrame,
+    base_uri: str,
+    sep: str = "\t",
+    max_files: int = 1_000_000,
+    **options,
+) -> DataFrame:
+    """Read every file the manifest lists under ``base_uri`` as one raw table.
+
+    Names are trimmed and de-duplicated, so a file listed twice is read
+    once; only the list of names (bounded by ``max_files``) reaches the
+    driver. Rows carry their file's name and landing time.
+    """
+    from rateflow.sources.manifest import manifest_names
+    from rateflow.session import is_bounded
+
+    names = manifest_names(manifest).select("file_name")
+    if not is_bounded(names, max_files):
+        raise ValueError(f"manifest lists more than {max_files} files")
+    base = base_uri.rstrip("/")
+    paths = [f"{base}/{r.file_name}" for r in names.orderBy("file_name").collect()]
+    if not paths:
+        return spark.createDataFrame([], RAW_SCHEMA)
+    return with_file_lineage(read_review_files(spark, paths, sep=sep, **options))
