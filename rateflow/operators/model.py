@@ -8,6 +8,8 @@ with a single task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
@@ -15,6 +17,32 @@ from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Training rows per partition: fewer partitions mean fewer gradient arrays
+# (one per partition, as wide as the feature vector) to merge per iteration.
+ROWS_PER_TRAINING_PARTITION = 50_000
+MAX_PARALLEL_FITS = 8
+
+
+def training_layout(rows: int, cores: int) -> tuple[int, int]:
+    """(partitions of the training rows, settings fitted in parallel).
+
+    Each optimiser iteration merges one dense gradient per partition, so a
+    small training set is kept in few partitions and the spare cores fit
+    several settings at once; a large one is spread over every core and
+    fitted one setting at a time.
+    """
+    partitions = max(1, min(cores, math.ceil(rows / ROWS_PER_TRAINING_PARTITION)))
+    parallel = max(1, min(MAX_PARALLEL_FITS, cores // partitions))
+    return partitions, parallel
+
+
+def prepare_training(train: DataFrame) -> tuple[DataFrame, int]:
+    """Lay out and cache training rows; returns (cached rows, parallel fits)."""
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    partitions, parallel = training_layout(train.count(), cores)
+    return train.repartition(partitions).persist(), parallel
+
+
 # Settings the library uses when no tuning grid is given.
 DEFAULT_REG_PARAMS = [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
 DEFAULT_ELASTIC_NET_PARAMS = [0.0, 0.5, 1.0]

@@ -126,10 +126,10 @@ def store_features(spark: SparkSession, tables_dir: str, target: str) -> None:
         encoded.release()
 
 
-def store_tuned_model(spark: SparkSession, tables_dir: str, run: TrainedModel, target: str, parallelism: int = 4) -> None:
+def store_tuned_model(spark: SparkSession, tables_dir: str, run: TrainedModel, target: str) -> None:
     """Tune over the grid by k-fold AUC on the training split, refit the best, write both."""
     settings, folds, max_iter = tuning_settings(spark, tables_dir)
-    train = train_rows(run.rows(spark)).repartition(spark.sparkContext.defaultParallelism).persist()
+    train, parallelism = lr.prepare_training(train_rows(run.rows(spark)))
     try:
         cv = lr.cross_validate(
             train, [(reg, en) for _, reg, en in settings], folds=folds, max_iter=max_iter, seed=SPLIT_SEED,
@@ -202,7 +202,7 @@ def fit_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     train AUC of the fitted probabilities.
     """
     rows = stored_features(spark, tables_dir).rows(spark)
-    train = train_rows(rows).repartition(spark.sparkContext.defaultParallelism).persist()
+    train, _ = lr.prepare_training(train_rows(rows))
     try:
         fitted = lr.fit_logistic(train, CHOSEN_REG_PARAM, CHOSEN_ELASTIC_NET_PARAM)
         n, nonzero, intercept = lr.coefficient_summary(fitted)
