@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rateflow.operators import encoding
 from rateflow.operators.sampling import sample_rows, split_by_key, split_label, with_uniform
