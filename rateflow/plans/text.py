@@ -54,15 +54,18 @@ def hashed_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tf.hashed_term_counts(stemmed_rows(spark, tables_dir))
 
 
-def idf_table(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def idf_table(spark: SparkSession, tables_dir: str, reuse_counts: bool = False) -> tuple[DataFrame, DataFrame]:
     """(hashed term counts, IDF weights) over all cleaned rows.
 
     The document count needs no stemming, so it is a plain count of the
-    cleaned rows. The term counts are checkpointed once, so the weights and
-    the weighted counts both read them without stemming the text again.
+    cleaned rows. With ``reuse_counts`` the term counts are checkpointed
+    once, so the weights and the weighted counts both read them without
+    stemming the text again.
     """
     documents = cleaned(spark, tables_dir).count()
-    counts = reliable_checkpoint(tf.hashed_term_counts(stemmed_rows(spark, tables_dir)))
+    counts = tf.hashed_term_counts(stemmed_rows(spark, tables_dir))
+    if reuse_counts:
+        counts = reliable_checkpoint(counts)
     return counts, tf.idf_weights(counts, documents)
 
 
@@ -73,7 +76,7 @@ def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tf_idf_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cleaned row and bucket: term_count * idf, zero weights left out."""
-    counts, weights = idf_table(spark, tables_dir)
+    counts, weights = idf_table(spark, tables_dir, reuse_counts=True)
     return tf.tf_idf(counts, weights)
 
 
