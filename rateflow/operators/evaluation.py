@@ -211,3 +211,27 @@ def approx_area_under_roc(
     )
     area = F.sum(F.col("neg") * (F.col("pos_above") + F.col("pos") / F.lit(2.0)))
     return merged.agg((area / F.lit(float(p) * float(n))).alias("auc"))
+
+
+def precision_recall_curve(df: DataFrame, label: str = "label", score: str = "score", ranges: int | None = None) -> DataFrame:
+    """Precision and recall of predicting class 1 for scores at least each distinct score.
+
+    One point per distinct score in descending order (point 1 upward):
+    threshold, precision = positives / rows scoring at least it, recall =
+    positives scoring at least it / all positives. No rows without positives.
+    """
+    spark = df.sparkSession
+    groups = reliable_checkpoint(score_groups(df, label, score))
+    p, _, d = _class_totals(groups)
+    schema = "point int, threshold double, precision double, recall double"
+    if p == 0:
+        return spark.createDataFrame([], schema)
+    cum = cumulative_by_score(groups, ranges or score_ranges(d))
+    tp = F.col("pos_above") + F.col("pos")
+    predicted = tp + F.col("neg_above") + F.col("neg")
+    return cum.select(
+        (F.col("rank") + F.lit(1)).cast("int").alias("point"),
+        F.col("score").alias("threshold"),
+        (tp / predicted).alias("precision"),
+        (tp / F.lit(float(p))).alias("recall"),
+    )

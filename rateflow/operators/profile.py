@@ -311,3 +311,24 @@ def file_date_coverage(reviews: DataFrame) -> DataFrame:
             F.datediff(utc_date("landed_at"), F.col("earliest_review_date")).cast("int"),
         )
     )
+
+
+def helpfulness_by_rating(usable: DataFrame) -> DataFrame:
+    """Per rating: how often reviews get helpful votes and what share of votes are helpful.
+
+    reviews: rows with the rating; with_helpful_votes: rows with at least one
+    helpful vote; helpful_share: that count over rows whose helpful_votes is
+    known; mean_helpful_ratio: mean helpful_votes / total_votes over rows
+    with 0 <= helpful_votes <= total_votes and total_votes > 0;
+    inconsistent_votes: rows with more helpful than total votes, left out of
+    the ratio.
+    """
+    helpful, total = F.col("helpful_votes"), F.col("total_votes")
+    consistent = (total > 0) & (helpful >= 0) & (helpful <= total)
+    return usable.groupBy("star_rating").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(helpful >= 1).alias("with_helpful_votes"),
+        F.try_divide(F.count_if(helpful >= 1).cast("double"), F.count(helpful).cast("double")).alias("helpful_share"),
+        F.avg(F.when(consistent, helpful / total)).alias("mean_helpful_ratio"),
+        F.count_if(helpful > total).alias("inconsistent_votes"),
+    )

@@ -259,6 +259,11 @@ def training_roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.roc_curve(scored, "label", "probability")
 
 
+def precision_recall_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision and recall of the best model on the test rows at each distinct probability."""
+    return evaluation.precision_recall_curve(predict_test_split(spark, tables_dir), "label", "probability")
+
+
 def score_reviews(encoding_model: PipelineModel, model: LogisticRegressionModel, cleaned_rows: DataFrame) -> DataFrame:
     """Encode cleaned rows with a fitted encoding and score them."""
     encoded = encoding.encode(encoding_model, cleaned_rows)

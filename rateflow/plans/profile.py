@@ -88,6 +88,11 @@ def category_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.category_rating_summary(cleaned(spark, tables_dir))
 
 
+def helpfulness_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rating among usable rows: helpful-vote frequency and helpful share of votes."""
+    return profile.helpfulness_by_rating(usable(spark, tables_dir))
+
+
 def profile_reports(listed_df: DataFrame) -> dict[str, DataFrame]:
     """Every exploratory report over one set of listed rows, as lazy DataFrames."""
     usable_df = usable_rows(listed_df)

@@ -65,3 +65,11 @@ def test_auc_matches_pairwise_count_with_many_ranges(spark):
     assert math.isclose(ev.area_under_roc(df, ranges=7).first().auc, wins / (len(pos) * len(neg)))
     approx = ev.approx_area_under_roc(df, max_points=10).first().auc
     assert abs(approx - wins / (len(pos) * len(neg))) < 0.05
+
+
+def test_precision_recall_points(example):
+    got = [(r.point, r.threshold, r.precision, r.recall) for r in ev.precision_recall_curve(example, ranges=2).orderBy("point").collect()]
+    expected = [(1, 0.9, 1.0, 1 / 3), (2, 0.6, 2 / 3, 2 / 3), (3, 0.4, 3 / 4, 1.0), (4, 0.2, 3 / 5, 1.0)]
+    assert len(got) == len(expected)
+    for g, e in zip(got, expected):
+        assert g[0] == e[0] and math.isclose(g[1], e[1]) and math.isclose(g[2], e[2]) and math.isclose(g[3], e[3])
