@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from rateflow.functions import stemmer
 from rateflow.functions.text import binary_label, tokens
-from rateflow.session import is_bounded, spread_narrow_input
+from rateflow.session import is_bounded
 
 NUM_BUCKETS = 1 << 18
 
@@ -56,8 +56,12 @@ def stem_udf():
 
 
 def stem_tokens(df: DataFrame, in_col: str = "kept", out_col: str = "stems") -> DataFrame:
-    """Replace each token by its Porter2 stem, in order, repeats kept."""
-    return spread_narrow_input(df).withColumn(out_col, stem_udf()(F.col(in_col)))
+    """Replace each token by its Porter2 stem, in order, repeats kept.
+
+    Runs in as many tasks as ``df`` has partitions; the jobs spread narrow
+    inputs right after the scan (``session.spread_narrow_input``).
+    """
+    return df.withColumn(out_col, stem_udf()(F.col(in_col)))
 
 
 def hashing_tf(in_col: str = "stems", out_col: str = "term_freqs", num_features: int = NUM_BUCKETS) -> HashingTF:

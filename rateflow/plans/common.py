@@ -20,7 +20,8 @@ def listed(spark: SparkSession, tables_dir: str) -> DataFrame:
     The semi join is narrow (the manifest side is broadcast); an input with
     fewer splits than cores is then spread so cleaning runs on all of them.
     """
-    return spread_narrow_input(listed_rows(read_reviews(spark, tables_dir), read_manifest(spark, tables_dir)))
+    reviews = read_reviews(spark, tables_dir)
+    return spread_narrow_input(listed_rows(reviews, read_manifest(spark, tables_dir)), reviews)
 
 
 def usable(spark: SparkSession, tables_dir: str) -> DataFrame:

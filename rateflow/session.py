@@ -50,18 +50,19 @@ def is_bounded(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def spread_narrow_input(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than cores over all of them.
+def spread_narrow_input(df: DataFrame, scan: DataFrame) -> DataFrame:
+    """Spread ``df`` over all cores when its source ``scan`` has fewer splits.
 
     A large input already has many splits and is left alone (no shuffle). A
     small one stored in a few large row groups would otherwise be cleaned,
-    tokenised and stemmed by one task, so it is round-robin repartitioned.
-    Column pruning still applies below the repartition.
+    tokenised and stemmed by one task, so ``df`` is round-robin repartitioned.
+    The splits are counted on the bare file scan, which plans without running
+    anything; column pruning still applies below the repartition.
     """
     if df.isStreaming:
         return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    if scan.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
     return df
 
