@@ -20,11 +20,14 @@ the number of rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import keyword_only
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import (
     IDF,
     OneHotEncoder,
+    OneHotEncoderModel,
     RegexTokenizer,
     StringIndexer,
     VectorAssembler,
@@ -230,9 +233,27 @@ def with_compact_metadata(df: DataFrame, col: str) -> DataFrame:
     return df.withColumn(col, F.col(col).alias(col, metadata={"ml_attr": {"num_attrs": width}}))
 
 
+def within_fitted_counts(model: PipelineModel) -> F.Column:
+    """Rows whose counts the fitted count encoder can represent.
+
+    With the default 'error' policy a count above the largest value seen in
+    fitting has no slot; such rows (only possible on data newer than the
+    model) are left out instead of failing the job. Categories not seen in
+    fitting are likewise left out by the indexer.
+    """
+    for stage in model.stages:
+        if isinstance(stage, OneHotEncoderModel) and stage.getInputCols() == [f"{c}_value" for c in COUNT_COLUMNS]:
+            if stage.getHandleInvalid() != "error":
+                break
+            sizes = stage.categorySizes
+            return reduce(lambda a, b: a & b, [F.col(c) < F.lit(n) for c, n in zip(COUNT_COLUMNS, sizes)])
+    return F.lit(True)
+
+
 def encode(model: PipelineModel, cleaned: DataFrame) -> DataFrame:
     """Apply a fitted encoding to the encodable cleaned rows; adds ``label``."""
-    encoded = with_compact_metadata(model.transform(encodable(cleaned)), "features")
+    rows = encodable(cleaned).where(within_fitted_counts(model))
+    encoded = with_compact_metadata(model.transform(rows), "features")
     return encoded.withColumn("label", binary_label("star_rating"))
 
 

@@ -50,17 +50,18 @@ def read_manifest_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFra
 
 
 def read_review_files(
-    spark: SparkSession, paths: Sequence[str], sep: str = "\t", **options
+    spark: SparkSession, paths: Sequence[str], sep: str = "\t", schema=REVIEW_LINE_SCHEMA, **options
 ) -> DataFrame:
     """Read exported review files (tab-separated, with header) as one table.
 
     Uses the declared 15-column line schema; an empty field reads as null and
-    a short line is padded with nulls. Extra reader options (``quote``,
-    ``mode``...) pass straight through.
+    a short line is padded with nulls. ``schema=None`` infers types instead,
+    at the cost of an extra pass over the files. Extra reader options
+    (``quote``, ``mode``...) pass straight through.
     """
-    return spark.read.schema(REVIEW_LINE_SCHEMA).options(**options).csv(
-        list(paths), sep=sep, header=True
-    )
+    reader = spark.read.options(**options)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(list(paths), sep=sep, header=True)
 
 
 def with_file_lineage(rows: DataFrame) -> DataFrame:

@@ -50,3 +50,22 @@ def test_manifest_scan_reads_listed_files_once(spark):
     cleaned = {r.review_id: r.star_rating for r in clean_reviews(raw).collect()}
     assert cleaned["R1"] == 5.0 and cleaned["R5"] == 2.0 and "R2" not in cleaned
     assert raw.where(F.col("ingested_at").isNull()).count() == 0
+
+
+def test_export_stream_matches_manifest_scan(spark):
+    import uuid
+
+    from rateflow.session import checkpoint_root
+    from rateflow.streaming import jobs
+
+    folder = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    _write(folder, "a.tsv", FILE_A)
+    _write(folder, "b.tsv", FILE_B)
+    _write(folder, "c.tsv", FILE_C)
+    manifest = spark.createDataFrame([("a.tsv",), ("b.tsv",)], MANIFEST_SCHEMA)
+    root = f"{checkpoint_root(spark)}/test-export-stream-{uuid.uuid4().hex}"
+    stream = jobs.arriving_review_exports(spark, f"file://{folder}", max_files_per_trigger=1)
+    jobs.run_to_end(jobs.start_clean(stream, manifest, f"{root}/cleaned", f"{root}/ck"))
+    got = sorted(spark.read.parquet(f"{root}/cleaned").collect())
+    want = sorted(clean_reviews(scan_manifest(spark, manifest, f"file://{folder}")).collect())
+    assert got == want and len(got) >= 3
