@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 
 from rateflow.functions.text import TOKEN_PATTERN, binary_label
 from rateflow.operators import text_features as tf
+from rateflow.session import reliable_checkpoint
 
 CATEGORY_COLUMNS = ["product_category", "verified_purchase"]
 COUNT_COLUMNS = ["helpful_votes", "wordCount"]
@@ -258,7 +259,12 @@ def encode(model: PipelineModel, cleaned: DataFrame) -> DataFrame:
 
 
 def one_hot_categories(cleaned: DataFrame) -> DataFrame:
-    """Per cleaned row with both categories: width and set slot of each one-hot vector."""
+    """Per cleaned row with both categories: width and set slot of each one-hot vector.
+
+    The three needed columns are checkpointed first, so fitting and encoding
+    read them instead of re-deriving the cleaned rows.
+    """
+    cleaned = reliable_checkpoint(cleaned.select("review_id", *CATEGORY_COLUMNS))
     indexer, encoder = fit_category_encoders(cleaned)
     encoded = encoder.transform(indexer.transform(cleaned.where(categories_complete())))
     return encoded.select(
@@ -269,7 +275,13 @@ def one_hot_categories(cleaned: DataFrame) -> DataFrame:
 
 
 def one_hot_counts(cleaned: DataFrame) -> DataFrame:
-    """Per cleaned row with usable counts: width and set slot of each count vector."""
+    """Per cleaned row with usable counts: width and set slot of each count vector.
+
+    The three needed columns are checkpointed first: the word count derives
+    from the cleaned text, and filters on it would otherwise repeat the
+    cleaning in every pass.
+    """
+    cleaned = reliable_checkpoint(cleaned.select("review_id", *COUNT_COLUMNS))
     encoder = fit_count_encoder(cleaned)
     encoded = encoder.transform(with_count_doubles(cleaned.where(counts_usable())))
     return encoded.select(

@@ -55,10 +55,13 @@ def numeric_summary(df: DataFrame, columns: dict) -> DataFrame:
     ignored; every statistic is null for a column with no values, and the
     stddev is null with fewer than two values. Quartiles are approximate
     order statistics: a value present in the column, never interpolated.
+    Each expression is evaluated once per row, in a projection below the
+    aggregate.
     """
+    df = df.select(*[expr.cast("double").alias(name) for name, expr in columns.items()])
     aggs = []
-    for name, expr in columns.items():
-        v = expr.cast("double")
+    for name in columns:
+        v = F.col(name)
         q = F.percentile_approx(v, QUARTILES, QUANTILE_ACCURACY)
         aggs += [
             F.count(v).alias(f"{name}__count"),
@@ -95,17 +98,25 @@ def text_summary(df: DataFrame, columns: dict) -> DataFrame:
     ``columns`` maps an output name to a string column expression. The
     quartiles cover only values that, trimmed, read as decimal numbers.
     """
+    texts = df.select(*[expr.alias(name) for name, expr in columns.items()])
+    numbers = texts.select(
+        "*",
+        *[
+            F.when(trim_space(name).rlike(DECIMAL_NUMBER_PATTERN), trim_space(name).try_cast("double")).alias(
+                f"{name}__number"
+            )
+            for name in columns
+        ],
+    )
     aggs = []
-    for name, expr in columns.items():
-        t = trim_space(expr)
-        numeric = F.when(t.rlike(DECIMAL_NUMBER_PATTERN), t.try_cast("double"))
+    for name in columns:
         aggs += [
-            F.count(expr).alias(f"{name}__count"),
-            F.min(expr).alias(f"{name}__min"),
-            F.max(expr).alias(f"{name}__max"),
-            F.percentile_approx(numeric, QUARTILES, QUANTILE_ACCURACY).alias(f"{name}__q"),
+            F.count(name).alias(f"{name}__count"),
+            F.min(name).alias(f"{name}__min"),
+            F.max(name).alias(f"{name}__max"),
+            F.percentile_approx(f"{name}__number", QUARTILES, QUANTILE_ACCURACY).alias(f"{name}__q"),
         ]
-    wide = df.agg(*aggs).select(
+    wide = numbers.agg(*aggs).select(
         *[
             c
             for name in columns
@@ -172,14 +183,18 @@ def missing_profile(df: DataFrame, stages: dict, columns: dict | None = None) ->
     all rows). Output: stage, column_name, missing.
     """
     columns = columns or missing_columns()
+    flags = df.select(
+        *[keep.alias(f"stage__{i}") for i, keep in enumerate(stages.values())],
+        *[missing.alias(f"missing__{j}") for j, missing in enumerate(columns.values())],
+    )
     aggs = []
     names = []
-    for stage, keep in stages.items():
-        for col_name, missing in columns.items():
+    for i, stage in enumerate(stages):
+        for j, col_name in enumerate(columns):
             key = f"{stage}.{col_name}"
             names.append((stage, col_name, key))
-            aggs.append(F.count_if(keep & missing).alias(key))
-    wide = df.agg(*aggs)
+            aggs.append(F.count_if(F.col(f"stage__{i}") & F.col(f"missing__{j}")).alias(key))
+    wide = flags.agg(*aggs)
     parts = ", ".join(
         f"{_sql_string(stage)}, {_sql_string(col_name)}, `{key}`" for stage, col_name, key in names
     )
@@ -230,17 +245,20 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     Uses rows where all columns are non-null. A cell is null when a column
     involved has zero variance or fewer than two rows remain; the diagonal is
     exactly 1.0 otherwise. One global aggregate of covariances and standard
-    deviations, then a tiny unpivot.
+    deviations, then a tiny unpivot. Incomplete rows are masked inside the
+    aggregate rather than filtered out first: a filter on a derived column
+    (word count) would be pushed below the projection that derives it and
+    repeat the text cleaning.
     """
-    complete = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns]))
-    vals = {c: F.col(c).cast("double") for c in columns}
-    aggs = [F.count(F.lit(1)).alias("n")]
+    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
+    vals = {c: F.when(complete, F.col(c).cast("double")) for c in columns}
+    aggs = [F.count_if(complete).alias("n")]
     for c in columns:
         aggs.append(F.stddev_samp(vals[c]).alias(f"sd__{c}"))
     for i, a in enumerate(columns):
         for b in columns[i + 1 :]:
             aggs.append(F.covar_samp(vals[a], vals[b]).alias(f"cov__{a}__{b}"))
-    wide = complete.agg(*aggs)
+    wide = df.agg(*aggs)
 
     def defined(c):
         return (F.col("n") >= F.lit(2)) & (F.col(f"sd__{c}") > F.lit(0.0))

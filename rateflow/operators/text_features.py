@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from rateflow.functions import stemmer
 from rateflow.functions.text import binary_label, tokens
-from rateflow.session import is_bounded
+from rateflow.session import is_bounded, reliable_checkpoint
 
 NUM_BUCKETS = 1 << 18
 
@@ -156,11 +156,12 @@ def term_document_frequency(df: DataFrame, terms_col: str = "stems") -> DataFram
 def frequent_terms(df: DataFrame, support: float, terms_col: str = "stems") -> DataFrame:
     """Terms making up at least ``support`` of all occurrences, with their counts.
 
-    Counts are exact: a map-side combined aggregate by term, then a filter
-    against ``support`` times the total, which is read from the same
-    aggregate. Exact counts meet any error bound an approximate count would.
+    Counts are exact: a map-side combined aggregate by term, checkpointed
+    (one row per distinct term) so the total and the filter read it without
+    recomputing the terms, then a filter against ``support`` times the
+    total. Exact counts meet any error bound an approximate count would.
     """
-    counts = (
+    counts = reliable_checkpoint(
         df.select(F.explode(F.col(terms_col)).alias("term"))
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("approx_count"))
