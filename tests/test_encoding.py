@@ -1,6 +1,7 @@
 """The fitted feature encoding on hand-built cleaned rows."""
 
 from rateflow.operators import encoding
+from rateflow.operators.text_features import term_buckets
 from rateflow.schema import CLEANED_COLUMNS
 
 SCHEMA = "review_id string, clean_review_body string, star_rating double, verified_purchase string, product_category string, helpful_votes int, wordCount int"
@@ -32,3 +33,23 @@ def test_widths_and_newer_rows(spark):
     )
     scored = {r.review_id for r in encoding.encode(model, newer).collect()}
     assert scored == {"n3"}  # n1's vote count and n2's category were never seen
+
+
+def test_fit_on_training_rows_only(spark):
+    from pyspark.sql import functions as F
+
+    rows = TRAIN[:4] + [("t1", "zebra great", 4.0, "N", "Toys", 7, 9)]
+    df = spark.createDataFrame(rows, SCHEMA).withColumn("is_train", F.col("review_id") != "t1")
+    model, encoded = encoding.fit_and_encode(df, ["a"], unseen="keep", fit_rows=F.col("is_train"))
+    try:
+        got = {r.review_id: r for r in encoded.rows.collect()}
+    finally:
+        encoded.release()
+    assert set(got) == {"r1", "r2", "r3", "r4", "t1"}
+    assert len({r.features.size for r in got.values()}) == 1
+    tfidf = {r.review_id: r.tfidf for r in got.values()}
+    # "zebra" occurs only in the held-out row: no weight; "great" was seen in training.
+    terms = spark.createDataFrame([("zebra",), ("great",)], "term string")
+    buckets = {r.term: r.bucket for r in term_buckets(terms).collect()}
+    assert tfidf["t1"][buckets["zebra"]] == 0.0
+    assert tfidf["t1"][buckets["great"]] > 0.0
