@@ -116,10 +116,14 @@ def cumulative_by_score(groups: DataFrame, ranges: int = MIN_SCORE_RANGES) -> Da
     """
     probs = [i / ranges for i in range(1, ranges)]
     cuts = sorted(set(groups.approxQuantile("score", probs, 1.0 / (4 * ranges)))) if ranges > 1 else []
-    splits = [-math.inf] + [c for c in cuts if math.isfinite(c)] + [math.inf]
-    ranged = Bucketizer(splits=splits, inputCol="score", outputCol="score_range", handleInvalid="keep").transform(
-        groups
-    )
+    finite = [c for c in cuts if math.isfinite(c)]
+    if finite:
+        splits = [-math.inf] + finite + [math.inf]
+        ranged = Bucketizer(splits=splits, inputCol="score", outputCol="score_range", handleInvalid="keep").transform(
+            groups
+        )
+    else:
+        ranged = groups.withColumn("score_range", F.lit(0.0))
     totals = ranged.groupBy("score_range").agg(
         F.sum("pos").alias("range_pos"), F.sum("neg").alias("range_neg"), F.count(F.lit(1)).alias("range_scores")
     )
