@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateflow.llm.tables import id_and_text, let
+from rateflow.llm.tables import id_and_text, let, stored
 
 WHITE = " \t\n\x0b\f\r"  # the characters that part words
 SYMBOLS = r"[#*$%&|<>]"
@@ -150,7 +150,9 @@ def quality_rules(
     )
     depleted = 100 * F.col("removed_chars") > max_removed_percent * F.col("chars")
     return (
-        text_measures(texts).join(removed, "doc_id", "left")
+        # Stored, as a filter on the verdict would otherwise repeat the measures inside itself.
+        stored(text_measures(texts), "measures")
+        .join(removed, "doc_id", "left")
         .withColumn("removed_chars", F.coalesce("removed_chars", F.lit(0)))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & ~depleted)
