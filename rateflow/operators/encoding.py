@@ -20,8 +20,6 @@ the number of rows.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark import keyword_only
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import (
@@ -30,6 +28,7 @@ from pyspark.ml.feature import (
     OneHotEncoderModel,
     RegexTokenizer,
     StringIndexer,
+    StringIndexerModel,
     VectorAssembler,
 )
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
@@ -234,27 +233,32 @@ def with_compact_metadata(df: DataFrame, col: str) -> DataFrame:
     return df.withColumn(col, F.col(col).alias(col, metadata={"ml_attr": {"num_attrs": width}}))
 
 
-def within_fitted_counts(model: PipelineModel) -> F.Column:
-    """Rows whose counts the fitted count encoder can represent.
+def fitted_values(model: PipelineModel) -> dict[str, F.Column]:
+    """For each encoded column, its value or one that stands for values never seen in fitting.
 
-    With the default 'error' policy a count above the largest value seen in
-    fitting has no slot; such rows (only possible on data newer than the
-    model) are left out instead of failing the job. Categories not seen in
-    fitting are likewise left out by the indexer.
+    The encoders drop their last category, which so encodes as all zeros. Unseen
+    categories and counts above the largest seen take its place: the row is kept and
+    the vectors keep their widths. Encoders that have a slot for unseen values see
+    them as they are.
     """
+    values = {}
     for stage in model.stages:
+        if isinstance(stage, StringIndexerModel) and stage.getHandleInvalid() != "keep":
+            for column, labels in zip(stage.getInputCols(), stage.labelsArray):
+                values[column] = F.when(F.col(column).isin(list(labels)), F.col(column)).otherwise(F.lit(labels[-1]))
         if isinstance(stage, OneHotEncoderModel) and stage.getInputCols() == [f"{c}_value" for c in COUNT_COLUMNS]:
-            if stage.getHandleInvalid() != "error":
-                break
-            sizes = stage.categorySizes
-            return reduce(lambda a, b: a & b, [F.col(c) < F.lit(n) for c, n in zip(COUNT_COLUMNS, sizes)])
-    return F.lit(True)
+            if stage.getHandleInvalid() == "error":
+                for column, size in zip(COUNT_COLUMNS, stage.categorySizes):
+                    values[column] = F.least(F.col(column), F.lit(size - 1))
+    return values
 
 
 def encode(model: PipelineModel, cleaned: DataFrame) -> DataFrame:
-    """Apply a fitted encoding to the encodable cleaned rows; adds ``label``."""
-    rows = encodable(cleaned).where(within_fitted_counts(model))
-    encoded = with_compact_metadata(model.transform(rows), "features")
+    """Apply a fitted encoding to all encodable cleaned rows; adds ``label``."""
+    values = fitted_values(model)
+    rows = encodable(cleaned).withColumns({f"{c}_given": F.col(c) for c in values}).withColumns(values)
+    encoded = model.transform(rows).withColumns({c: F.col(f"{c}_given") for c in values})
+    encoded = with_compact_metadata(encoded.drop(*[f"{c}_given" for c in values]), "features")
     return encoded.withColumn("label", binary_label("star_rating"))
 
 

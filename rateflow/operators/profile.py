@@ -96,18 +96,12 @@ def text_summary(df: DataFrame, columns: dict) -> DataFrame:
     """Count, byte-order min and max, and quartiles of numeric-looking texts.
 
     ``columns`` maps an output name to a string column expression. The
-    quartiles cover only values that, trimmed, read as decimal numbers.
+    quartiles cover only values that, trimmed, read as finite decimal numbers.
     """
     texts = df.select(*[expr.alias(name) for name, expr in columns.items()])
-    numbers = texts.select(
-        "*",
-        *[
-            F.when(trim_space(name).rlike(DECIMAL_NUMBER_PATTERN), trim_space(name).try_cast("double")).alias(
-                f"{name}__number"
-            )
-            for name in columns
-        ],
-    )
+    number = lambda name: trim_space(name).try_cast("double")
+    finite = lambda name: trim_space(name).rlike(DECIMAL_NUMBER_PATTERN) & (F.abs(number(name)) < float("inf"))
+    numbers = texts.select("*", *[F.when(finite(name), number(name)).alias(f"{name}__number") for name in columns])
     aggs = []
     for name in columns:
         aggs += [

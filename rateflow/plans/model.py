@@ -12,7 +12,6 @@ run trains afresh.
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 from dataclasses import dataclass
 
@@ -28,7 +27,7 @@ from rateflow.operators.sampling import split_label, with_uniform
 from rateflow.operators.text_features import stop_word_list
 from rateflow.plans.common import cleaned
 from rateflow.session import checkpoint_root
-from rateflow.sources.tables import read_stop_words, read_tuning_grid
+from rateflow.sources.tables import read_stop_words, read_tuning_grid, table_path
 
 SPLIT_SEED = 42
 TRAIN_FRACTION = 0.7
@@ -144,8 +143,15 @@ def store_tuned_model(spark: SparkSession, tables_dir: str, run: TrainedModel, t
     cv.bestModel.write().save(f"{target}/best_model")
 
 
-def _model_key(tables_dir: str) -> str:
-    text = f"{os.path.abspath(tables_dir)}|{RECIPE_VERSION}"
+def _model_key(spark: SparkSession, tables_dir: str) -> str:
+    """Identifies the stored results of the tables as they are now: their files' names, sizes and times."""
+    files = None
+    for table in ("reviews", "review_manifest", "stop_words", "tuning_grid"):
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        listed = reader.load(table_path(tables_dir, table)).select("path", "length", "modificationTime")
+        files = listed if files is None else files.union(listed)
+    digest = files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
+    text = f"{tables_dir}|{digest}|{RECIPE_VERSION}"
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
@@ -179,14 +185,14 @@ def _stored(spark: SparkSession, base: str, name: str, build) -> str:
 
 def stored_features(spark: SparkSession, tables_dir: str) -> TrainedModel:
     """The stored encoding and encoded rows for ``tables_dir``."""
-    base = f"{checkpoint_root(spark)}/rating_models/{_model_key(tables_dir)}"
+    base = f"{checkpoint_root(spark)}/rating_models/{_model_key(spark, tables_dir)}"
     root = _stored(spark, base, "features", lambda target: store_features(spark, tables_dir, target))
     return TrainedModel(root)
 
 
 def trained_model(spark: SparkSession, tables_dir: str) -> TrainedModel:
     """The stored tuned model for ``tables_dir``, training one if none is published."""
-    base = f"{checkpoint_root(spark)}/rating_models/{_model_key(tables_dir)}"
+    base = f"{checkpoint_root(spark)}/rating_models/{_model_key(spark, tables_dir)}"
     run = stored_features(spark, tables_dir)
     run.model_root = _stored(spark, base, "model", lambda target: store_tuned_model(spark, tables_dir, run, target))
     return run

@@ -41,7 +41,9 @@ def load_log(spark: SparkSession, raw_root: str) -> DataFrame:
     """Committed (run, file_name) records of a raw table."""
     try:
         return spark.read.parquet(_log_path(raw_root))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LOG_SCHEMA)
 
 
@@ -81,7 +83,9 @@ def ingest_new_files(
     rows_of: Callable[[list[str]], DataFrame],
     raw_root: str,
 ) -> list[str]:
-    """Load the listed files not loaded yet; returns their names.
+    """Load the listed files not loaded yet; returns the names of those that had rows.
+
+    A listed file that hasn't landed stays pending, so a later run loads it.
 
     ``rows_of(names)`` returns the raw rows (17 columns) of those files, for
     example the export files read by path, or a landed table filtered on
@@ -92,7 +96,10 @@ def ingest_new_files(
         return []
     rows = rows_of(files).select(*[f.name for f in RAW_SCHEMA.fields])
     run = write_run(rows, raw_root)
-    commit_run(spark, raw_root, run, files)
+    landed = spark.read.schema(RAW_SCHEMA).parquet(f"{raw_root.rstrip('/')}/{run}").select("file_name").distinct()
+    files = sorted(r.file_name for r in landed.collect())
+    if files:
+        commit_run(spark, raw_root, run, files)
     return files
 
 

@@ -44,9 +44,9 @@ def read_tuning_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(TUNING_GRID_SCHEMA).parquet(table_path(tables_dir, "tuning_grid"))
 
 
-def read_manifest_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """A manifest exported as delimited text with a ``file_name`` header."""
-    return spark.read.schema(MANIFEST_SCHEMA).csv(path, sep=sep, header=True)
+def read_manifest_csv(spark: SparkSession, path: str, sep: str = ",", column: str = "FileName") -> DataFrame:
+    """A manifest exported as delimited text; its header tells which column holds the file names."""
+    return spark.read.csv(path, sep=sep, header=True).select(F.col(column).alias("file_name"))
 
 
 def read_review_files(

@@ -31,8 +31,12 @@ def test_widths_and_newer_rows(spark):
         [("n1", "love it", 5.0, "Y", "Phones", 9, 2), ("n2", "fine", 4.0, "N", "Toys", 0, 1), ("n3", "good", 4.0, "N", "Shoes", 1, 1)],
         SCHEMA,
     )
-    scored = {r.review_id for r in encoding.encode(model, newer).collect()}
-    assert scored == {"n3"}  # n1's vote count and n2's category were never seen
+    scored = {r.review_id: r for r in encoding.encode(model, newer).collect()}
+    assert set(scored) == {"n1", "n2", "n3"}
+    # n1's vote count and n2's category were never seen: all zeros in vectors of the fitted widths
+    assert {r.features.size for r in scored.values()} == {rows["r1"].features.size}
+    assert scored["n1"].helpful_votes_vector.numNonzeros() == 0 and scored["n1"].helpful_votes == 9
+    assert scored["n2"].product_category_vector.numNonzeros() == 0 and scored["n2"].product_category == "Toys"
 
 
 def test_fit_on_training_rows_only(spark):

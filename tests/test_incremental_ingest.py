@@ -3,6 +3,8 @@
 import datetime as dt
 import uuid
 
+from pyspark.sql import functions as F
+
 from rateflow.schema import MANIFEST_SCHEMA, RAW_SCHEMA
 from rateflow.session import checkpoint_root
 from rateflow.sources import ingest
@@ -30,7 +32,11 @@ def test_reruns_and_interrupted_run(spark):
     # Stopped after writing rows, before committing them.
     ingest.write_run(rows_of(ingest.pending_files(spark, m2, root)), root)
     assert ingest.loaded_table(spark, root).count() == 4
-    assert ingest.ingest_new_files(spark, m2, rows_of, root) == ["b.tsv", "c.tsv", "gone.tsv"]
+    assert ingest.ingest_new_files(spark, m2, rows_of, root) == ["b.tsv", "c.tsv"]
     table = ingest.loaded_table(spark, root)
     assert sorted(r.file_name for r in table.collect()) == ["a.tsv"] * 4 + ["b.tsv"] * 2 + ["c.tsv"] * 4
     assert ingest.ingest_new_files(spark, m2, rows_of, root) == []
+    # A file that was listed before it landed is loaded once it is there.
+    late = rows.limit(1).withColumn("file_name", F.lit("gone.tsv"))
+    assert ingest.ingest_new_files(spark, m2, ingest.rows_from_table(rows.union(late)), root) == ["gone.tsv"]
+    assert ingest.loaded_table(spark, root).count() == 11
