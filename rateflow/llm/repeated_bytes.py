@@ -26,8 +26,8 @@ def byte_symbols(text: bytes) -> np.ndarray:
     return BYTE_VALUES[np.frombuffer(text, dtype=np.uint8)]
 
 
-def first_places(stretches: list[tuple[bytes, int, int]], length: int) -> list[tuple[int, int]]:
-    """Places (doc_id, start) that are the first of their string of ``length`` bytes.
+def first_places(stretches: list[tuple[bytes, int, int]], length: int) -> list[tuple[int, int, int]]:
+    """Places that are the first of their string of ``length`` bytes, as (doc_id, start, how many in a row).
 
     ``stretches`` are distinct texts with their first place.
     """
@@ -35,13 +35,19 @@ def first_places(stretches: list[tuple[bytes, int, int]], length: int) -> list[t
         text, doc_id, start = stretches[0]
         n = len(text) - length + 1
         if n == 1 or len({text[k : k + length] for k in range(n)}) == n:
-            return [(doc_id, start + k) for k in range(n)]
+            return [(doc_id, start, n)]
     suffixes = [
         (text[k : k + length], (doc_id, start + k))
         for text, doc_id, start in stretches
         for k in range(len(text) - length + 1)
     ]
-    return [place for _, place in sort_distinct(suffixes)]
+    out: list[tuple[int, int, int]] = []
+    for doc_id, start in sorted(place for _, place in sort_distinct(suffixes)):
+        if out and out[-1][0] == doc_id and out[-1][1] + out[-1][2] == start:
+            out[-1] = (doc_id, out[-1][1], out[-1][2] + 1)
+        else:
+            out.append((doc_id, start, 1))
+    return out
 
 
 def without_repeated_bytes(
@@ -75,9 +81,9 @@ def without_repeated_bytes(
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["anchor", "stretch", "doc_id", "start"])
 
     def originals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows_of(places: list[tuple[int, int]]) -> pa.RecordBatch:
-            doc_ids, starts = zip(*places)
-            return pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(starts, pa.int32())], ["doc_id", "start"])
+        def rows_of(places: list[tuple[int, int, int]]) -> pa.RecordBatch:
+            types = (pa.int64(), pa.int32(), pa.int32())
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*places), types)], ["doc_id", "start", "n"])
 
         current, group, places = None, [], []
         for batch in batches:
@@ -105,7 +111,8 @@ def without_repeated_bytes(
                 gone = np.zeros(len(text), dtype=bool)
                 if shared:
                     repeated = anchors_of(text, shared)[1]
-                    repeated[np.array(first or [], dtype=np.int64)] = False
+                    for start, n in first or []:
+                        repeated[start : start + n] = False
                     gone = covered(np.flatnonzero(repeated), length, len(text))
                 kept = np.frombuffer(text, dtype=np.uint8)[~gone].tobytes()
                 rows.append((doc_id, len(text), int(gone.sum()), len(runs(gone)[0]), kept))
@@ -122,9 +129,9 @@ def without_repeated_bytes(
     first = (
         distinct.repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(originals, "doc_id long, start int")
+        .mapInArrow(originals, "doc_id long, start int, n int")
         .groupBy("doc_id")
-        .agg(F.collect_list("start").alias("first"))
+        .agg(F.collect_list(F.array("start", "n")).alias("first"))
     )
     return marked.join(first, "doc_id", "left").mapInArrow(
         cleaned, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_bytes binary"
