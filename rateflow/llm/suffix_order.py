@@ -1,6 +1,6 @@
 """Deep-shallow sorting of equally long byte strings.
 
-Multikey quicksort orders strings by their first bytes. Groups that still agree at the
+Multikey quicksort orders strings by their first bytes, a few at a time. Groups that still agree at the
 shallow depth have long common prefixes, which it would compare byte by byte; a blind
 trie orders those instead. It keeps only the bytes where strings part, so adding one
 takes a single full comparison.
@@ -9,6 +9,7 @@ takes a single full comparison.
 from __future__ import annotations
 
 SHALLOW = 12
+STEP = 4  # bytes compared at once
 
 
 def common_prefix(a: bytes, b: bytes) -> int:
@@ -69,9 +70,13 @@ def sort_distinct(strings: list[tuple[bytes, object]]) -> list[tuple[bytes, obje
                 trie.add(string, value)
             out += trie.ordered()
         else:
-            pivot = group[len(group) // 2][0][depth]
-            below = [x for x in group if x[0][depth] < pivot]
-            above = [x for x in group if x[0][depth] > pivot]
-            same = [x for x in group if x[0][depth] == pivot] if below or above else group
-            waiting += [(g, d) for g, d in ((above, depth), (same, depth + 1), (below, depth)) if g]
+            keys = [string[depth : depth + STEP] for string, _ in group]
+            pivot = keys[len(keys) // 2]
+            if keys.count(pivot) == len(keys):
+                waiting.append((group, depth + STEP))
+                continue
+            below = [x for x, key in zip(group, keys) if key < pivot]
+            same = [x for x, key in zip(group, keys) if key == pivot]
+            above = [x for x, key in zip(group, keys) if key > pivot]
+            waiting += [(g, d) for g, d in ((above, depth), (same, depth + STEP), (below, depth)) if g]
     return out
