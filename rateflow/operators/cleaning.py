@@ -41,11 +41,12 @@ def cleaned_condition() -> F.Column:
     return usable_condition() & (F.col("review_body") != F.lit(""))
 
 
-def clean_reviews(listed: DataFrame) -> DataFrame:
+def clean_reviews(listed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The cleaned table, one row per kept listed row (repeats kept).
 
     Columns: review_id, clean_review_body, star_rating (double),
-    verified_purchase, product_category, helpful_votes, wordCount.
+    verified_purchase, product_category, helpful_votes, wordCount, then those
+    in ``keep``, unchanged.
     """
     body = clean_body("review_body")
     return (
@@ -57,9 +58,10 @@ def clean_reviews(listed: DataFrame) -> DataFrame:
             "verified_purchase",
             "product_category",
             "helpful_votes",
+            *keep,
         )
         .withColumn("wordCount", word_count("clean_review_body"))
-        .select(*CLEANED_COLUMNS)
+        .select(*CLEANED_COLUMNS, *keep)
     )
 
 

@@ -270,10 +270,12 @@ def precision_recall_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.precision_recall_curve(predict_test_split(spark, tables_dir), "label", "probability")
 
 
-def score_reviews(encoding_model: PipelineModel, model: LogisticRegressionModel, cleaned_rows: DataFrame) -> DataFrame:
-    """Encode cleaned rows with a fitted encoding and score them."""
+def score_reviews(
+    encoding_model: PipelineModel, model: LogisticRegressionModel, cleaned_rows: DataFrame, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Encode cleaned rows with a fitted encoding and score them; columns in ``keep`` stay beside review_id."""
     encoded = encoding.encode(encoding_model, cleaned_rows)
-    return lr.probabilities(model, encoded, ["review_id"])
+    return lr.probabilities(model, encoded, ["review_id", *keep])
 
 
 def score_all_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:

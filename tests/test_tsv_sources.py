@@ -65,7 +65,7 @@ def test_export_stream_matches_manifest_scan(spark):
     manifest = spark.createDataFrame([("a.tsv",), ("b.tsv",)], MANIFEST_SCHEMA)
     root = f"{checkpoint_root(spark)}/test-export-stream-{uuid.uuid4().hex}"
     stream = jobs.arriving_review_exports(spark, f"file://{folder}", max_files_per_trigger=1)
-    jobs.run_to_end(jobs.start_clean(stream, manifest, f"{root}/cleaned", f"{root}/ck"))
-    got = sorted(spark.read.parquet(f"{root}/cleaned").collect())
+    jobs.run_to_end(jobs.start_clean(stream, f"{root}/cleaned", f"{root}/ck"))
+    got = sorted(jobs.listed_results(spark, f"{root}/cleaned", manifest).drop("file_name").collect())
     want = sorted(clean_reviews(scan_manifest(spark, manifest, f"file://{folder}")).collect())
     assert got == want and len(got) >= 3
