@@ -34,6 +34,7 @@ TRIPLES = 1 << 16  # hash slots for letter triples
 SLOTS = TRIPLES + len(SCRIPTS) + 1  # then letters by script, the last for all others
 MIN_SCRIPT_SHARE = 0.01
 UNKNOWN = "und"
+WORDS_AT_ONCE = 1_000_000  # decoded side by side, padding included
 
 
 @lru_cache(maxsize=1)
@@ -79,15 +80,14 @@ class LanguageModel:
 def best_paths(scores: list[np.ndarray], penalty: float) -> list[np.ndarray]:
     """Viterbi: for each text, its words' languages with the highest total score less ``penalty`` a switch.
 
-    Texts of similar length are decoded side by side.
+    Texts of similar length are decoded side by side, very long ones alone.
     """
     paths: list[np.ndarray] = [np.zeros(0, dtype=np.int64)] * len(scores)
-    order = np.argsort([len(s) for s in scores], kind="stable")
-    for group in np.array_split(order, -(-len(order) // 128)) if len(order) else []:
-        sizes = np.array([len(scores[k]) for k in group])
-        longest, rows = int(sizes.max()), np.arange(len(group))
-        if not longest:
-            continue
+    order, at = np.argsort([-len(s) for s in scores], kind="stable"), 0
+    while at < len(order) and (longest := len(scores[order[at]])):
+        group = order[at : at + max(1, min(128, WORDS_AT_ONCE // longest))]
+        at += len(group)
+        sizes, rows = np.array([len(scores[k]) for k in group]), np.arange(len(group))
         padded = np.zeros((longest, len(group), scores[group[0]].shape[1]), dtype=np.float32)
         for row, k in enumerate(group):
             padded[: sizes[row], row] = scores[k]
