@@ -308,6 +308,31 @@ def category_rating_summary(cleaned: DataFrame, threshold: float = 3.0) -> DataF
     )
 
 
+def reviewer_rating_bias(cleaned: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Per reviewer: reviews, mean rating and share rated above the threshold, beside the overall figures.
+
+    ``positive_share_without`` is the share among all other reviewers' rows, null if
+    there are none. ``cleaned`` needs customer_id and star_rating. The overall figures
+    are one row, summed from the reviewers' own sums.
+    """
+    reviewers = cleaned.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.sum("star_rating").alias("ratings"),
+        F.sum(binary_label("star_rating", threshold)).alias("positive"),
+    )
+    overall = reviewers.agg(*[F.sum(c).alias(f"all_{c}") for c in ("reviews", "ratings", "positive")])
+    others = F.col("all_reviews") - F.col("reviews")
+    return reviewers.crossJoin(F.broadcast(overall)).select(
+        "customer_id",
+        "reviews",
+        (F.col("ratings") / F.col("reviews")).alias("mean_rating"),
+        (F.col("positive") / F.col("reviews")).alias("positive_share"),
+        (F.col("all_ratings") / F.col("all_reviews")).alias("overall_mean_rating"),
+        (F.col("all_positive") / F.col("all_reviews")).alias("overall_positive_share"),
+        F.when(others > 0, (F.col("all_positive") - F.col("positive")) / others).alias("positive_share_without"),
+    )
+
+
 def file_date_coverage(reviews: DataFrame) -> DataFrame:
     """Per file: rows, review-date span, landing time and the largest lag in days."""
     return (

@@ -88,6 +88,11 @@ def category_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.category_rating_summary(cleaned(spark, tables_dir))
 
 
+def reviewer_rating_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reviewer: mean rating and share rated above 3 against all others, to see whether a few skew the labels."""
+    return profile.reviewer_rating_bias(clean(listed(spark, tables_dir), keep=("customer_id",)))
+
+
 def helpfulness_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per rating among usable rows: helpful-vote frequency and helpful share of votes."""
     return profile.helpfulness_by_rating(usable(spark, tables_dir))
