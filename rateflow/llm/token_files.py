@@ -42,8 +42,8 @@ ARROW_SHARD = pa.schema(
 )
 
 
-def frequent_pairs(symbols: np.ndarray, final: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent neighbouring pairs, sorted, and the places where one of them starts.
+def frequent_pairs(symbols: np.ndarray, final: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The most frequent neighbouring pairs, sorted; the places where one of them starts; which one.
 
     ``final`` marks symbols that end a document; no pair starts with one. Pairs are
     counted by hash first; only those in full hash slots are counted exactly.
@@ -51,16 +51,15 @@ def frequent_pairs(symbols: np.ndarray, final: np.ndarray) -> tuple[np.ndarray,
     pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
     slots = (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
     held = np.bincount(slots.view(np.int64), minlength=1 << 20)
-    held_by_most = np.partition(held, -PAIRS_A_ROUND)[-PAIRS_A_ROUND]
-    places = np.flatnonzero(
-        (held >= max(MIN_PAIR_COUNT, held_by_most))[slots] & ~final[:-1]
-    )
+    full = held[held >= MIN_PAIR_COUNT]
+    least = np.partition(full, -PAIRS_A_ROUND)[-PAIRS_A_ROUND] if len(full) > PAIRS_A_ROUND else MIN_PAIR_COUNT
+    places = np.flatnonzero((held >= least)[slots] & ~final[:-1])
     found, counts = np.unique(pairs[places], return_counts=True)
     found = found[counts >= MIN_PAIR_COUNT]
     at = np.searchsorted(found, pairs[places])
     known = at < len(found)
     known[known] = found[at[known]] == pairs[places[known]]
-    return found, places[known]
+    return found, places[known], at[known]
 
 
 def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
@@ -78,13 +77,12 @@ def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     for _ in range(ROUNDS):
         if len(symbols) < 2:
             break
-        pairs, places = frequent_pairs(symbols, is_final[symbols])
+        pairs, places, at = frequent_pairs(symbols, is_final[symbols])
         if not len(pairs):
             break
         run = np.flatnonzero(np.diff(places, prepend=-2) != 1)  # where runs of overlapping pairs begin
         of_run = np.arange(len(places)) - np.repeat(run, np.diff(run, append=len(places)))
-        places = places[of_run % 2 == 0]
-        at = np.searchsorted(pairs, symbols[places].astype(np.uint64) << np.uint64(32) | symbols[places + 1])
+        places, at = places[of_run % 2 == 0], at[of_run % 2 == 0]
         new = np.stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
         symbols[places] = vocabulary + len(rules) + at
         symbols = np.delete(symbols, places + 1)

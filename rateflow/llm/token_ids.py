@@ -9,9 +9,11 @@ Python worker, and the ids are the same as those of the whole text.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +22,9 @@ import pyarrow.compute as pc
 END_ID = 0
 SLICE_BYTES = 8_000_000
 MAX_CACHED_PIECES = 1_000_000
-LATIN_END = "\u0250"
-MARKS = ",.;:!?"
+# The split pattern always ends a match between Latin letters and any other ASCII character but an apostrophe.
+LETTERS_AND_REST = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([\\x00-&(-@\\[-`{-\\x7f].*)?", re.DOTALL)
+WORDS_AT_ONCE = 64
 
 
 def pieces_of(text: str) -> list[str]:
@@ -53,7 +56,7 @@ class TextEncoder:
         self._encode = encode
         self._encode_letters = encode_letters
         self._known: dict[str, bytes] = {}
-        self._mark_ids = dict(zip(MARKS, encode(list(MARKS)))) | {"": b""}
+        self._rests = {"": b""}
 
     def ids(self, texts: pa.Array, end: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
         """All ids of a column without nulls, and where each text's ids begin and the last ones end.
@@ -62,7 +65,7 @@ class TextEncoder:
         """
         words = pc.split_pattern(texts, " ")
         distinct = words.flatten().dictionary_encode()
-        entries, uncut = self._words(distinct.dictionary.to_pylist())
+        entries, uncut = self._words(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
         # Each text becomes a row of entries: its words without the first, which has no space before it.
         word_ends = words.offsets.to_numpy()[1:] - words.offsets.to_numpy()[0]
         word_starts = np.concatenate([[0], word_ends[:-1]])
@@ -91,25 +94,28 @@ class TextEncoder:
         """The ids of " " and each word; which words hold white space that must not be cut before."""
         if len(self._known) > MAX_CACHED_PIECES:
             self._known.clear()
+            self._rests = {"": b""}
         known = self._known
         found = list(map(known.get, words))
-        uncut, other, lettered = [], [], []
+        uncut, other, lettered, stems, rests = [], [], [], [], []
         for k in [k for k, ids in enumerate(found) if ids is None]:
             word = words[k]
-            if not word or word[0].isspace():
+            if cut := LETTERS_AND_REST.fullmatch(word):
+                stem, rest = cut.groups("")
+                lettered.append(k)
+                stems.append(stem)
+                rests.append(rest)
+            elif word and not word[0].isspace():
+                other.append(k)
+            else:
                 found[k] = b""
                 uncut.append(k)
-                continue
-            # Between a letter and a mark the split pattern always ends a match.
-            stem, mark = (word[:-1], word[-1]) if word[-1] in MARKS else (word, "")
-            if stem.isalpha() and max(stem) < LATIN_END:
-                lettered.append((k, stem, mark))
-            else:
-                other.append(k)
-        stems = sorted({stem for _, stem, _ in lettered if stem not in known})
-        known.update(zip(stems, self._encode_letters(stems)))
-        for k, stem, mark in lettered:
-            found[k] = known[words[k]] = known[stem] + self._mark_ids[mark]
+        new = sorted({stem for stem in stems if stem not in known})
+        known.update(zip(new, self._encode_letters(new)))
+        new = list({rest for rest in rests if rest not in self._rests})
+        self._rests.update(zip(new, self._encode(new)))
+        for k, stem, rest in zip(lettered, stems, rests):
+            found[k] = known[words[k]] = known[stem] + self._rests[rest] if rest else known[stem]
         for k, ids in zip(other, self._encode([" " + words[k] for k in other])):
             found[k] = known[words[k]] = ids
         return found, uncut
@@ -130,18 +136,29 @@ def library_encoder(tokenizer_file: str) -> TextEncoder:
     """An encoder with a ``tokenizers`` JSON file; strings of special tokens are ordinary text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import WhitespaceSplit
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True
-    model, characters = tokenizer.model, byte_characters()
+    characters = byte_characters()
+    space = characters[0x20]
+    # The same model for words that need no split pattern, written in the vocabulary's characters.
+    of_words = Tokenizer(tokenizer.model)
+    of_words.pre_tokenizer = WhitespaceSplit()
+    starts_word = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+    starts_word[[i for token, i in tokenizer.get_vocab().items() if token.startswith(space)]] = True
 
     def encode(pieces: list[str]) -> list[bytes]:
         found = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
     def encode_letters(words: list[str]) -> list[bytes]:
-        written = [w if w.isascii() else w.encode().decode("latin-1").translate(characters) for w in words]
-        return [array("I", [t.id for t in model.tokenize(characters[0x20] + w)]).tobytes() for w in written]
+        written = [space + (w if w.isascii() else w.encode().decode("latin-1").translate(characters)) for w in words]
+        lines = [" ".join(written[k : k + WORDS_AT_ONCE]) for k in range(0, len(written), WORDS_AT_ONCE)]
+        found = of_words.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in found), dtype="<u4")
+        stream, starts = ids.tobytes(), (4 * np.flatnonzero(starts_word[ids])).tolist()
+        return [stream[a:b] for a, b in zip(starts, [*starts[1:], len(stream)])]
 
     return TextEncoder(encode, encode_letters)
 
