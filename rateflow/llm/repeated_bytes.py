@@ -2,12 +2,14 @@
 
 Only texts around anchors that occur twice can hold repeated strings. Equal stretches
 are combined first; the suffixes of the distinct ones are then sorted, which brings
-equal strings together, and the first place of each string keeps it.
+equal strings together, and the first place of each string keeps it. The stretches of a
+frequent anchor (that of a common line, say) are dealt over many tasks; each sorts its
+share, and the shares are then merged by the whole string.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +22,22 @@ from rateflow.llm.suffix_order import sort_distinct
 from rateflow.llm.tables import id_and_text
 
 LONGEST_STRETCH = 256  # windows
+MANY_STRETCHES = 1000  # of one anchor; so many are sorted at once
 
 
 def byte_symbols(text: bytes) -> np.ndarray:
     return BYTE_VALUES[np.frombuffer(text, dtype=np.uint8)]
 
 
+def suffixes_of(stretches: list[tuple[bytes, int, int]], length: int) -> list[tuple[bytes, tuple[int, int]]]:
+    """Every string of ``length`` bytes in ``stretches``, with its place (doc_id, start)."""
+    return [
+        (text[k : k + length], (doc_id, start + k))
+        for text, doc_id, start in stretches
+        for k in range(len(text) - length + 1)
+    ]
+
+
 def first_places(stretches: list[tuple[bytes, int, int]], length: int) -> list[tuple[int, int, int]]:
     """Places that are the first of their string of ``length`` bytes, as (doc_id, start, how many in a row).
 
@@ -36,13 +48,8 @@ def first_places(stretches: list[tuple[bytes, int, int]], length: int) -> list[t
         n = len(text) - length + 1
         if n == 1 or len({text[k : k + length] for k in range(n)}) == n:
             return [(doc_id, start, n)]
-    suffixes = [
-        (text[k : k + length], (doc_id, start + k))
-        for text, doc_id, start in stretches
-        for k in range(len(text) - length + 1)
-    ]
     out: list[tuple[int, int, int]] = []
-    for doc_id, start in sorted(place for _, place in sort_distinct(suffixes)):
+    for doc_id, start in sorted(place for _, place in sort_distinct(suffixes_of(stretches, length))):
         if out and out[-1][0] == doc_id and out[-1][1] + out[-1][2] == start:
             out[-1] = (doc_id, out[-1][1], out[-1][2] + 1)
         else:
@@ -50,15 +57,34 @@ def first_places(stretches: list[tuple[bytes, int, int]], length: int) -> list[t
     return out
 
 
+def in_shares(
+    rows: Iterable[tuple[int, bool, bytes, int, int]], many: int
+) -> Iterator[tuple[bool, list[tuple[bytes, int, int]]]]:
+    """(frequent, stretches) for each anchor of (anchor, frequent, stretch, doc_id, start) rows sorted by anchor.
+
+    A frequent anchor comes in several shares of at most ``many`` stretches.
+    """
+    current, share = (None, False), []
+    for anchor, frequent, stretch, doc_id, start in rows:
+        if share and (anchor != current[0] or frequent and len(share) >= many):
+            yield current[1], share
+            share = []
+        current = anchor, frequent
+        share.append((stretch, doc_id, start))
+    if share:
+        yield current[1], share
+
+
 def without_repeated_bytes(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100, many: int = MANY_STRETCHES
 ) -> DataFrame:
     """Remove every byte in a string of ``length`` bytes that also starts earlier.
 
     Earlier means in a document with a smaller id, or sooner in the same one. Strings
     are judged on the input and lie within one document. Returns one row per document:
     doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and kept_bytes. Null,
-    empty and short texts lose nothing.
+    empty and short texts lose nothing. Anchors that occur more than ``many`` times are
+    sorted in shares of at most so many stretches.
     """
     windows = Windows(byte_symbols, length, anchor_length=max(1, length // 5))
 
@@ -68,36 +94,36 @@ def without_repeated_bytes(
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, shared in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc_id, text, shared, frequent in zip(*(c.to_pylist() for c in batch.columns)):
                 if shared:
-                    text = text.encode()
+                    text, frequent = text.encode(), set(frequent)
                     anchors, possible = anchors_of(text, shared)
                     new = np.concatenate([[True], anchors[1:] != anchors[:-1]])
                     starts = np.flatnonzero(new)
                     stops = np.append(starts[1:], len(anchors))
                     cut = [(a, min(a + LONGEST_STRETCH, e)) for s, e in zip(starts[possible[starts]], stops[possible[starts]]) for a in range(s, e, LONGEST_STRETCH)]
-                    rows = [(anchors[a].view(np.int64), text[a : e + length - 1], doc_id, a) for a, e in cut]
-                    types = (pa.int64(), pa.binary(), pa.int64(), pa.int32())
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["anchor", "stretch", "doc_id", "start"])
+                    keys = anchors.view(np.int64)[[a for a, _ in cut]].tolist()
+                    rows = [(key, key in frequent, text[a : e + length - 1], doc_id, a) for key, (a, e) in zip(keys, cut)]
+                    types = (pa.int64(), pa.bool_(), pa.binary(), pa.int64(), pa.int32())
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["anchor", "frequent", "stretch", "doc_id", "start"])
 
     def originals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows_of(places: list[tuple[int, int, int]]) -> pa.RecordBatch:
-            types = (pa.int64(), pa.int32(), pa.int32())
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*places), types)], ["doc_id", "start", "n"])
-
-        current, group, places = None, [], []
-        for batch in batches:
-            for anchor, stretch, doc_id, start in zip(*(c.to_pylist() for c in batch.columns)):
-                if anchor != current and group:
-                    places += first_places(group, length)
-                    group = []
-                    if len(places) > 50_000:
-                        yield rows_of(places)
-                        places = []
-                current = anchor
-                group.append((stretch, doc_id, start))
-        if group:
-            places += first_places(group, length)
+        """First places; those of frequent anchors with their string, as they are only the first of a share."""
+
+        def rows_of(places: list[tuple[bytes | None, int, int, int]]) -> pa.RecordBatch:
+            types = (pa.binary(), pa.int64(), pa.int32(), pa.int32())
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*places), types)], ["string", "doc_id", "start", "n"])
+
+        places = []
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for frequent, share in in_shares(rows, many):
+            if frequent:
+                places += [(string, *place, 1) for string, place in sort_distinct(suffixes_of(share, length))]
+            else:
+                places += [(None, *place) for place in first_places(share, length)]
+            if len(places) > 50_000:
+                yield rows_of(places)
+                places = []
         if places:
             yield rows_of(places)
 
@@ -106,7 +132,7 @@ def without_repeated_bytes(
         types = [pa.int64()] * 4 + [pa.binary()]
         for batch in batches:
             rows = []
-            for doc_id, text, shared, first in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc_id, text, shared, _, first in zip(*(c.to_pylist() for c in batch.columns)):
                 text = text.encode()
                 gone = np.zeros(len(text), dtype=bool)
                 if shared:
@@ -119,19 +145,24 @@ def without_repeated_bytes(
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    marked = with_shared_anchors(id_and_text(docs, id_col, text_col), windows)
+    marked = with_shared_anchors(id_and_text(docs, id_col, text_col), windows, many)
     distinct = (
-        marked.mapInArrow(stretches, "anchor long, stretch binary, doc_id long, start int")
-        .groupBy("anchor", "stretch")
+        marked.mapInArrow(stretches, "anchor long, frequent boolean, stretch binary, doc_id long, start int")
+        .groupBy("anchor", "frequent", "stretch")
         .agg(F.min(F.struct("doc_id", "start")).alias("place"))
-        .select("anchor", "stretch", "place.doc_id", "place.start")
+        .select("anchor", "frequent", "stretch", "place.doc_id", "place.start")
     )
+    share = F.when(F.col("frequent"), F.xxhash64("stretch"))
+    # Places without a string are final, so each is a group of its own.
+    final = F.when(F.col("string").isNull(), F.struct("doc_id", "start"))
     first = (
-        distinct.repartition("anchor")
+        distinct.repartition("anchor", share)
         .sortWithinPartitions("anchor")
-        .mapInArrow(originals, "doc_id long, start int, n int")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.array("start", "n")).alias("first"))
+        .mapInArrow(originals, "string binary, doc_id long, start int, n int")
+        .groupBy("string", final.alias("final"))
+        .agg(F.min(F.struct("doc_id", "start", "n")).alias("place"))
+        .groupBy("place.doc_id")
+        .agg(F.collect_list(F.array("place.start", "place.n")).alias("first"))
     )
     return marked.join(first, "doc_id", "left").mapInArrow(
         cleaned, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_bytes binary"

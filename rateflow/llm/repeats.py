@@ -96,10 +96,11 @@ def is_among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return wanted[np.minimum(np.searchsorted(wanted, values), len(wanted) - 1)] == values
 
 
-def with_shared_anchors(docs: DataFrame, windows: Windows) -> DataFrame:
+def with_shared_anchors(docs: DataFrame, windows: Windows, many: int | None = None) -> DataFrame:
     """Documents (doc_id, text) with ``shared``: their anchors that occur at least twice in the corpus.
 
-    ``shared`` is null where there are none.
+    ``shared`` is null where there are none. With ``many``, ``frequent`` holds those of
+    them that occur more often than that.
     """
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,11 +112,14 @@ def with_shared_anchors(docs: DataFrame, windows: Windows) -> DataFrame:
 
     listed = stored(docs.mapInArrow(anchors, "doc_id long, anchors array<long>"), "anchors")
     repeated = listed.select(F.explode("anchors").alias("anchor")).groupBy("anchor").count().where("count > 1")
+    lists = [F.collect_list("anchor").alias("shared")]
+    if many is not None:
+        lists.append(F.collect_list(F.when(F.col("count") > many, F.col("anchor"))).alias("frequent"))
     shared = (
         listed.select("doc_id", F.explode(F.array_distinct("anchors")).alias("anchor"))
-        .join(repeated.select("anchor"), "anchor")
+        .join(repeated, "anchor")
         .groupBy("doc_id")
-        .agg(F.collect_list("anchor").alias("shared"))
+        .agg(*lists)
     )
     return docs.join(shared, "doc_id", "left")
 

@@ -15,7 +15,7 @@ from rateflow.llm import byte_pairs, languages, packing, personal_data, token_fi
 from rateflow.llm.exact_duplicates import exact_duplicates
 from rateflow.llm.near_duplicates import near_duplicates
 from rateflow.llm.quality_rules import quality_rules
-from rateflow.llm.repeated_bytes import without_repeated_bytes
+from rateflow.llm.repeated_bytes import in_shares, without_repeated_bytes
 from rateflow.llm.repeated_passages import without_repeated_passages
 from rateflow.session import scratch_path
 
@@ -126,8 +126,9 @@ def test_repeated_passages(docs, empty):
     assert without_repeated_passages(empty).count() == 0
 
 
-def test_repeated_bytes(docs, empty):
-    seen, rows = set(), by_id(without_repeated_bytes(docs))
+@pytest.mark.parametrize("many", [1000, 2])
+def test_repeated_bytes(docs, empty, many):
+    seen, rows = set(), by_id(without_repeated_bytes(docs, many=many))
     for i, text in enumerate(TEXTS):
         text, gone = (text or "").encode(), set()
         for k in range(len(text) - 99):
@@ -141,6 +142,13 @@ def test_repeated_bytes(docs, empty):
     assert without_repeated_bytes(empty).count() == 0
 
 
+def test_stretches_of_a_frequent_anchor_are_sorted_in_bounded_shares():
+    rows = [(1, False, b"a", 1, 0), (1, False, b"b", 2, 0)] + [(7, True, b"c", i, 0) for i in range(95)] + [(8, True, b"d", 3, 0)]
+    shares = list(in_shares(rows, 10))
+    assert [(frequent, len(share)) for frequent, share in shares] == [(False, 2)] + [(True, 10)] * 9 + [(True, 5), (True, 1)]
+    assert [row for _, share in shares for row in share] == [row[2:] for row in rows]
+
+
 def library_ids() -> dict[int, np.ndarray]:
     from tokenizers import Tokenizer
 
