@@ -1,14 +1,14 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, tables_dir) and returns the documents it keeps, with the
-columns they came with; the last returns the pieces of the training sequences. Stages
+columns they came with (``n_chars``, where there is one, follows a changed text); the last returns the pieces of the training sequences. Stages
 are written as Parquet and read again in between, so a lost executor never repeats an
 earlier stage. Documents without an id are left out by the first stage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateflow.llm.exact_duplicates import exact_duplicates
@@ -25,9 +25,19 @@ def keep(docs: DataFrame, verdicts: DataFrame, condition: str) -> DataFrame:
     return docs.join(verdicts.where(condition).select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
+def with_text(docs: DataFrame, text: Column) -> DataFrame:
+    """The documents with another text; ``n_chars`` follows it."""
+    changed = docs.withColumn("text", text)
+    return changed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else changed
+
+
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Reject short and repetitive documents, and those made up of their host's recurring lines."""
-    return keep(docs, quality_rules(docs), "kept")
+    """Reject short and repetitive documents, and those made up of their host's recurring lines.
+
+    The others lose such lines.
+    """
+    passed = quality_rules(docs).where("kept").select("doc_id", F.col("kept_text").alias("text"))
+    return with_text(docs.drop("text").join(passed, "doc_id"), F.col("text")).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,9 +52,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data in all texts by its kind; ``n_chars`` follows the new text."""
-    columns = {"text": redacted(F.col("text"), learn_tagger(docs))}
-    clean = docs.withColumns(columns)
-    return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
+    return with_text(docs, redacted(F.col("text"), learn_tagger(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -51,8 +51,9 @@ def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality measures and verdict of every document."""
-    return quality_rules.quality_rules(read_documents(spark, tables_dir))
+    """Quality measures and verdict of every document, and what is left without its host's recurring lines."""
+    judged = quality_rules.quality_rules(read_documents(spark, tables_dir))
+    return judged.withColumn("kept_sha256", F.sha2("kept_text", 256)).drop("kept_text")
 
 
 def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -88,15 +88,28 @@ def text_measures(texts: DataFrame) -> DataFrame:
 
 def host_lines(docs: DataFrame) -> DataFrame:
     """Each document's normalised lines (lower case, trimmed, not empty) as hashes:
-    doc_id, host, line, chars."""
+    doc_id, host, place (from 0, empty lines counted), line, chars."""
     return (
-        docs.select("doc_id", "host", F.explode(F.split(F.lower("text"), "\n")).alias("line"))
-        .select("doc_id", "host", F.btrim("line", F.lit(WHITE)).alias("line"))
+        docs.select("doc_id", "host", F.posexplode(F.split(F.lower("text"), "\n")).alias("place", "line"))
+        .select("doc_id", "host", "place", F.btrim("line", F.lit(WHITE)).alias("line"))
         .where("line != ''")
-        .select("doc_id", "host", F.xxhash64("line").alias("line"), F.length("line").alias("chars"))
+        .select("doc_id", "host", "place", F.xxhash64("line").alias("line"), F.length("line").alias("chars"))
     )
 
 
+def without_lines(text: Column, places: Column) -> Column:
+    """``text`` without its lines at ``places`` (ascending, from 0)."""
+
+    def stretches(lines: Column) -> Column:
+        def between(ends: Column) -> Column:
+            start = lambda i: F.when(i == 0, 0).otherwise(F.get(ends, i - 1) + 1)
+            return F.transform(ends, lambda end, i: F.slice(lines, start(i) + 1, end - start(i)))
+
+        return let(F.concat(places, F.array(F.size(lines))), between)
+
+    return F.array_join(F.flatten(let(F.split(text, "\n"), stretches)), "\n")
+
+
 def frequent_lines(docs: DataFrame, max_share: float, min_documents: int) -> DataFrame:
     """Lines above their host's limit: (host, line).
 
@@ -125,13 +138,14 @@ def quality_rules(
     min_documents: int = 20,
     max_removed_percent: int = 50,
 ) -> DataFrame:
-    """Judge every document: one row each with its measures, base_failed and kept.
+    """Judge every document: one row each with its measures, base_failed, kept and kept_text.
 
     A document fails the base rules with fewer than ``min_words`` words or more
     than ``max_repeat_percent`` % of them in repeated 3-word windows. Of the others,
     one is rejected if lines above its host's limit (``frequent_lines``) make up
     more than ``max_removed_percent`` % of its characters. ``removed_chars`` says how
-    many those are. A null text has no words; documents without a host share one.
+    many those are, and ``kept_text`` is the text without them. A null text has no words
+    and reads as empty; documents without a host share one.
     """
     texts = id_and_text(docs, id_col, text_col)
     hosted = docs.select(
@@ -143,12 +157,13 @@ def quality_rules(
         host_lines(hosted)
         .join(frequent_lines(hosted, max_share, min_documents), ["host", "line"], "left_semi")
         .groupBy("doc_id")
-        .agg(F.sum("chars").alias("removed_chars"))
+        .agg(F.sum("chars").alias("removed_chars"), F.sort_array(F.collect_list("place")).alias("places"))
     )
     failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     )
     depleted = 100 * F.col("removed_chars") > max_removed_percent * F.col("chars")
+    rest = F.when(F.col("places").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col("places")))
     return (
         # Stored, as a filter on the verdict would otherwise repeat the measures inside itself.
         stored(text_measures(texts), "measures")
@@ -156,5 +171,7 @@ def quality_rules(
         .withColumn("removed_chars", F.coalesce("removed_chars", F.lit(0)))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & ~depleted)
-        .drop("chars")
+        .join(texts, "doc_id")
+        .withColumn("kept_text", rest)
+        .drop("chars", "places", "text")
     )

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from rateflow.llm import byte_pairs, languages, packing, personal_data, token_files
 from rateflow.llm.exact_duplicates import exact_duplicates
 from rateflow.llm.near_duplicates import near_duplicates
@@ -99,6 +100,17 @@ def test_documents_made_of_a_hosts_recurring_lines_are_rejected(spark):
     assert kept == {*range(30, 60), *range(100, 140)}
 
 
+def test_recurring_lines_of_a_host_are_taken_out_of_kept_texts(spark):
+    own = lambda i: " ".join(f"own{i}x{k}" for k in range(60))
+    texts = [f" Home | Menu\n{own(i)}\n\nhome | menu \nHOME | MENU\n{own(-i)}\nAll rights reserved" for i in range(1, 41)]
+    rows = [(i, text, "h", len(text)) for i, text in enumerate(texts)]
+    rows += [(100, texts[0], "other", len(texts[0])), (101, own(0), "h", len(own(0)))]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    passed = {r.doc_id: r for r in corpus_pipeline.pass_quality_rules(spark, table, "").collect()}
+    want = {i: f"{own(i + 1)}\n\n{own(-i - 1)}" for i in range(40)} | {100: texts[0], 101: own(0)}
+    assert {i: (r.text, r.n_chars) for i, r in passed.items()} == {i: (t, len(t)) for i, t in want.items()}
+
+
 def test_near_duplicates(docs, empty):
     prints = {}
     for i, text in enumerate(TEXTS):
