@@ -199,18 +199,25 @@ def approx_area_under_roc(
 ) -> DataFrame:
     """Area under a ROC curve reduced to at most ``max_points`` thresholds.
 
-    Consecutive distinct scores (in descending order) are merged into
-    groups of ceil(distinct / max_points); each group becomes one point.
     With at most ``max_points`` distinct scores it equals the exact area.
+    Otherwise the running totals of positives and of negatives are each cut
+    into ``cells`` = (max_points - 1) // 4 equal parts. Neighbouring scores
+    within the same parts become one point; a score that reaches into a
+    further part keeps its own. So merged scores hold less than 1 / cells of
+    either class, and the area is off by at most 1 / (2 * cells).
     """
     spark = df.sparkSession
     groups = reliable_checkpoint(score_groups(df, label, score))
     p, n, d = _class_totals(groups)
     if p == 0 or n == 0:
         return spark.createDataFrame([(None,)], "auc double")
-    per_point = max(1, math.ceil(d / max_points))
     cum = cumulative_by_score(groups, ranges or score_ranges(d))
-    merged = cum.groupBy(F.floor(F.col("rank") / F.lit(per_point)).alias("bin")).agg(
+    cells = (max_points - 1) // 4
+    cell = lambda pos, neg: F.floor(pos * F.lit(cells) / F.lit(p)) + F.floor(neg * F.lit(cells) / F.lit(n))
+    first = cell(F.col("pos_above"), F.col("neg_above"))
+    last = cell(F.col("pos_above") + F.col("pos"), F.col("neg_above") + F.col("neg"))
+    point = [F.col("rank")] if d <= max_points else [first.alias("first"), last.alias("last")]
+    merged = cum.groupBy(*point).agg(
         F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), F.min("pos_above").alias("pos_above")
     )
     area = F.sum(F.col("neg") * (F.col("pos_above") + F.col("pos") / F.lit(2.0)))

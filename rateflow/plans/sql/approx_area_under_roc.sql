@@ -1,4 +1,5 @@
--- Area under the ROC curve with consecutive scores merged into at most 1,000 points.
+-- Area under the ROC curve with neighbouring scores merged into at most 1,000 points: those that
+-- lie within the same 249th part of the positives and of the negatives.
 WITH names AS (
     SELECT DISTINCT trim(file_name, ' ' || chr(9) || chr(13) || chr(10)) AS file_name
     FROM review_manifest
@@ -46,9 +47,17 @@ cum AS (
     FROM grouped
 ),
 totals AS (SELECT sum(pos) AS p, sum(neg) AS n, count(*) AS d FROM grouped)
-, bins AS (
-    SELECT floor(rnk / greatest(1, ceil(d / 1000.0))) AS bin, sum(pos) AS pos, sum(neg) AS neg, min(pos_above) AS pos_above
-    FROM cum, totals GROUP BY 1
+, cells AS (
+    SELECT pos, neg, pos_above,
+        CASE WHEN d <= 1000 THEN rnk
+             ELSE floor(pos_above * 249 / p) + floor(neg_above * 249 / n) END AS first_cell,
+        CASE WHEN d <= 1000 THEN rnk
+             ELSE floor((pos_above + pos) * 249 / p) + floor((neg_above + neg) * 249 / n) END AS last_cell
+    FROM cum, totals WHERE p > 0 AND n > 0
+),
+bins AS (
+    SELECT sum(pos) AS pos, sum(neg) AS neg, min(pos_above) AS pos_above
+    FROM cells GROUP BY first_cell, last_cell
 )
 SELECT CASE WHEN p > 0 AND n > 0
     THEN (SELECT sum(neg * (pos_above + pos / 2.0)) FROM bins) / (p * n) END::DOUBLE AS auc

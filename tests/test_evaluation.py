@@ -67,6 +67,17 @@ def test_auc_matches_pairwise_count_with_many_ranges(spark):
     assert abs(approx - wins / (len(pos) * len(neg))) < 0.05
 
 
+def test_reduced_curve_keeps_heavy_scores_apart(spark):
+    # Two neighbouring scores hold most rows, among 1,500 scores with one row each.
+    light = [(i % 2, float(i), 1) for i in range(1500)]
+    heavy = [(1, 701.5, 9000), (0, 701.5, 1000), (1, 701.25, 1000), (0, 701.25, 9000)]
+    counted = spark.createDataFrame(light + heavy, "label int, score double, n int")
+    df = counted.selectExpr("label", "score", "explode(sequence(1, n)) AS copy")
+    exact = ev.area_under_roc(df).first().auc
+    assert exact > 0.8
+    assert abs(ev.approx_area_under_roc(df).first().auc - exact) < 0.0021
+
+
 def test_precision_recall_points(example):
     got = [(r.point, r.threshold, r.precision, r.recall) for r in ev.precision_recall_curve(example, ranges=2).orderBy("point").collect()]
     expected = [(1, 0.9, 1.0, 1 / 3), (2, 0.6, 2 / 3, 2 / 3), (3, 0.4, 3 / 4, 1.0), (4, 0.2, 3 / 5, 1.0)]
