@@ -92,7 +92,7 @@ def best_paths(scores: list[np.ndarray], penalty: float) -> list[np.ndarray]:
         for row, k in enumerate(group):
             padded[: sizes[row], row] = scores[k]
         total = padded[0].copy()
-        came_from = np.empty((longest, len(group)), dtype=np.int8)  # where a switch would come from
+        came_from = np.empty((longest, len(group)), dtype=np.int16)  # where a switch would come from
         switched = np.zeros(padded.shape, dtype=bool)
         for word in range(1, longest):
             came_from[word] = total.argmax(axis=1)

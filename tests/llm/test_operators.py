@@ -257,6 +257,12 @@ def test_personal_data(spark, empty):
     assert personal_data.learn_tagger(empty) is None
 
 
+def test_word_languages_beyond_the_first_128():
+    scores = np.zeros((6, 200), dtype=np.float32)
+    scores[:3, 150] = scores[3:, 190] = 100
+    assert languages.best_paths([scores], 12.0)[0].tolist() == [150] * 3 + [190] * 3
+
+
 def test_languages_on_held_out_documents(spark, data_root, empty):
     docs = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet"))
     held_out = languages.is_held_out()
