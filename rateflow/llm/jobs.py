@@ -15,8 +15,10 @@ from rateflow.llm import (
     packing,
     personal_data,
     quality_rules,
+    ranked_search,
     repeated_bytes,
     repeated_passages,
+    secret_scan,
     token_files,
 )
 from rateflow.llm.tables import read_documents
@@ -103,3 +105,22 @@ def repeated_byte_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 1024 tokens."""
     return packing.pack_documents(read_documents(spark, tables_dir), tokenizer_path("byte_bpe_50k.json"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each ``benchmark`` item."""
+    items = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
+    return ranked_search.ranked_search(read_documents(spark, tables_dir), items).withColumnRenamed("query", "item_id")
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts and digest of the three general kinds, and all spans."""
+    kinds = ("assign", "access", "hex")
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return secret_scan.find_secrets(read_documents(spark, tables_dir)).select(
+        "doc_id",
+        *map(count, kinds),
+        F.sha2(written(F.filter("spans", lambda s: s["kind"].isin(*kinds))), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )
