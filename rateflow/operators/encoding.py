@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from rateflow.functions.text import TOKEN_PATTERN, binary_label
 from rateflow.operators import text_features as tf
-from rateflow.session import reliable_checkpoint
+from rateflow.session import reliable_checkpoint, stored
 
 CATEGORY_COLUMNS = ["product_category", "verified_purchase"]
 COUNT_COLUMNS = ["helpful_votes", "wordCount"]
@@ -88,7 +88,6 @@ def text_stages(stop_words: list[str]) -> list:
         RegexTokenizer(inputCol="clean_review_body", outputCol="tokens", pattern=TOKEN_PATTERN, gaps=False),
         tf.stop_words_remover(stop_words, "tokens", "kept"),
         PorterStemmer(inputCol="kept", outputCol="stems"),
-        tf.hashing_tf("stems", "term_freqs"),
     ]
 
 
@@ -135,70 +134,51 @@ def fit_category_encoders(fit_on: DataFrame, unseen: str = "error"):
 
 
 def fit_count_encoder(fit_on: DataFrame, unseen: str = "error"):
-    """Fit the one-hot encoder of the counts: width = largest value seen."""
+    """Fit the one-hot encoder of the counts: width = largest value seen.
+
+    With ``unseen='keep'`` the largest value has a slot too, and one more slot
+    stands for all values above it.
+    """
     return OneHotEncoder(
         inputCols=[f"{c}_value" for c in COUNT_COLUMNS],
         outputCols=[f"{c}_vector" for c in COUNT_COLUMNS],
-        dropLast=True,
+        dropLast=unseen != "keep",
         handleInvalid=unseen,
     ).fit(with_count_doubles(fit_on.where(counts_usable())))
 
 
-def fit_feature_encoding(
-    cleaned: DataFrame, stop_words: list[str], unseen: str = "error", fit_rows: F.Column | None = None
-) -> PipelineModel:
-    """Fit the feature pipeline on cleaned rows.
+def store_stems(cleaned: DataFrame, stop_words: list[str], target: str) -> tuple[PipelineModel, DataFrame]:
+    """Write the cleaned rows with ``stems`` in place of their text; fails if ``target`` exists.
 
-    ``unseen`` is the policy for categories or counts not seen in fitting:
-    'error' (the default, all rows are fitted on), or 'keep' to reserve an
-    extra slot, needed when ``fit_rows`` restricts fitting to a subset such
-    as the training split. Returns a ``PipelineModel`` whose transform adds
-    ``features``.
+    Adds ``row``, a number that tells repeated rows apart. Returns the fitted
+    text stages and the stored rows, so that whatever is fitted or counted
+    later never stems the text again.
     """
-    model, _ = fit_and_encode(cleaned, stop_words, unseen, fit_rows, encode_rows=False)
-    return model
+    text_model = Pipeline(stages=text_stages(stop_words)).fit(cleaned)
+    stemmed = text_model.transform(cleaned).drop("clean_review_body", "tokens", "kept")
+    return text_model, stored(stemmed.withColumn("row", F.monotonically_increasing_id()), target)
 
 
 def fit_and_encode(
-    cleaned: DataFrame,
-    stop_words: list[str],
-    unseen: str = "error",
-    fit_rows: F.Column | None = None,
-    encode_rows: bool = True,
-):
-    """Fit the feature pipeline and encode the same rows, stemming them once.
-
-    The text stages run once over all rows and are cached; the estimators
-    fit on the cached rows (or the ``fit_rows`` subset) and the remaining
-    stages encode them. Returns (model, ``CachedRows``): write the rows,
-    then call ``release()`` to drop the cache they read.
+    text_model: PipelineModel, stemmed: DataFrame, unseen: str = "error", fit_rows: F.Column | None = None
+) -> tuple[PipelineModel, DataFrame]:
+    """Fit the feature encoders on stored rows with stems and encode those rows.
+
+    ``unseen`` is the policy for categories or counts not seen in fitting:
+    'error' (the default, all rows are fitted on), or 'keep' to reserve a slot
+    for them, needed when ``fit_rows`` restricts fitting to a subset such as
+    the training split. Returns the whole feature pipeline, text stages
+    included, whose transform adds ``features``, and the encoded rows.
     """
-    text_model = Pipeline(stages=text_stages(stop_words)).fit(cleaned)
-    with_text = text_model.transform(cleaned).persist()
-    fit_on = with_text if fit_rows is None else with_text.where(fit_rows)
-    idf = IDF(inputCol="term_freqs", outputCol="tfidf", minDocFreq=1).fit(fit_on)
-    indexer, cat_encoder = fit_category_encoders(fit_on, unseen)
+    hashing = tf.hashing_tf("stems", "term_freqs")
+    fit_on = stemmed if fit_rows is None else stemmed.where(fit_rows)
+    idf = IDF(inputCol="term_freqs", outputCol="tfidf", minDocFreq=1).fit(hashing.transform(fit_on))
+    indexer, category_encoder = fit_category_encoders(fit_on, unseen)
     count_encoder = fit_count_encoder(fit_on, unseen)
     assembler = VectorAssembler(inputCols=VECTOR_COLUMNS, outputCol="features")
-    encoding_stages = [idf, indexer, CountsAsDoubles(), cat_encoder, count_encoder, assembler]
-    model = PipelineModel(stages=[*text_model.stages, *encoding_stages])
-    if not encode_rows:
-        with_text.unpersist()
-        return model, None
-    encoded = PipelineModel(stages=encoding_stages).transform(encodable(with_text))
-    encoded = with_compact_metadata(encoded, "features").withColumn("label", binary_label("star_rating"))
-    return model, CachedRows(encoded, with_text)
-
-
-class CachedRows:
-    """Encoded rows plus the cache they read; release it once they are written."""
-
-    def __init__(self, rows: DataFrame, cache: DataFrame):
-        self.rows = rows
-        self._cache = cache
-
-    def release(self) -> None:
-        self._cache.unpersist()
+    stages = [hashing, idf, indexer, CountsAsDoubles(), category_encoder, count_encoder, assembler]
+    encoded = with_compact_metadata(PipelineModel(stages=stages).transform(encodable(stemmed)), "features")
+    return PipelineModel(stages=[*text_model.stages, *stages]), encoded.withColumn("label", binary_label("star_rating"))
 
 
 class CountsAsDoubles(Transformer, DefaultParamsReadable, DefaultParamsWritable):

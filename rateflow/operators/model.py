@@ -2,57 +2,57 @@
 
 Fitting and tuning use MLlib's distributed L-BFGS / OWL-QN: each iteration
 broadcasts the coefficients and aggregates gradients over the partitions of
-the (cached) training rows, so the cost grows with rows and partitions, not
-with a single task.
+the training rows, which MLlib caches in blocks, so the cost grows with rows
+and partitions, not with a single task.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
-from pyspark.sql import DataFrame
+from pyspark.ml.tuning import CrossValidator, CrossValidatorModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Training rows per partition: fewer partitions mean fewer gradient arrays
-# (one per partition, as wide as the feature vector) to merge per iteration.
-ROWS_PER_TRAINING_PARTITION = 50_000
-MAX_PARALLEL_FITS = 8
+# Every partition merges a dense gradient, as wide as the feature vector, in
+# each iteration; with fewer rows than this, merging takes longer than computing.
+LEAST_ROWS_PER_PARTITION = 4_000
 
-
-def training_layout(rows: int, cores: int) -> tuple[int, int]:
-    """(partitions of the training rows, settings fitted in parallel).
-
-    Each optimiser iteration merges one dense gradient per partition, so a
-    small training set is kept in few partitions and the spare cores fit
-    several settings at once; a large one is spread over every core and
-    fitted one setting at a time.
-    """
-    partitions = max(1, min(cores, math.ceil(rows / ROWS_PER_TRAINING_PARTITION)))
-    parallel = max(1, min(MAX_PARALLEL_FITS, cores // partitions))
-    return partitions, parallel
+# Gradients merged by one task on the way to the driver.
+MERGED_AT_ONCE = 30
 
 
 def prepare_training(train: DataFrame) -> tuple[DataFrame, int]:
-    """Lay out and cache training rows; returns (cached rows, parallel fits)."""
+    """Training rows in partitions worth merging, and how many models to fit at once.
+
+    Stored rows are read in partitions that follow the data's size; only small
+    ones are put together, and the cores that this leaves free fit further models.
+    """
+    partitions = max(1, min(train.rdd.getNumPartitions(), train.count() // LEAST_ROWS_PER_PARTITION))
     cores = train.sparkSession.sparkContext.defaultParallelism
-    partitions, parallel = training_layout(train.count(), cores)
-    return train.repartition(partitions).persist(), parallel
+    return train.coalesce(partitions), max(1, cores // partitions)
 
 
-# Settings the library uses when no tuning grid is given.
-DEFAULT_REG_PARAMS = [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
-DEFAULT_ELASTIC_NET_PARAMS = [0.0, 0.5, 1.0]
+def in_parallel(spark: SparkSession, work: Callable, inputs: Iterable, at_once: int) -> list:
+    """``work`` on each input, several at a time: for Spark jobs that leave cores free."""
+    with ThreadPool(at_once) as pool:
+        return pool.map(inheritable_thread_target(spark)(work), inputs, chunksize=1)
 
 
-def logistic_regression(reg_param: float = 0.0, elastic_net_param: float = 0.0, max_iter: int = 100) -> LogisticRegression:
+def logistic_regression(
+    reg_param: float = 0.0, elastic_net_param: float = 0.0, max_iter: int = 100, partitions: int = 1, family: str = "binomial"
+) -> LogisticRegression:
     """Binary logistic regression with intercept on standardised features.
 
     Penalty: reg_param * ((1 - a) / 2 * ||w||^2 + a * ||w||_1), a = elastic_net_param;
     convergence tolerance 1e-6; class 1 when its probability exceeds 0.5.
+    Gradients of many ``partitions`` are merged in more steps.
     """
     return LogisticRegression(
         featuresCol="features",
@@ -64,12 +64,18 @@ def logistic_regression(reg_param: float = 0.0, elastic_net_param: float = 0.0,
         fitIntercept=True,
         standardization=True,
         threshold=0.5,
-        family="binomial",
+        family=family,
+        aggregationDepth=max(2, math.ceil(math.log(partitions, MERGED_AT_ONCE))),
     )
 
 
 def fit_logistic(train: DataFrame, reg_param: float = 0.2, elastic_net_param: float = 0.0, max_iter: int = 100) -> LogisticRegressionModel:
-    return logistic_regression(reg_param, elastic_net_param, max_iter).fit(train)
+    return logistic_regression(reg_param, elastic_net_param, max_iter, train.rdd.getNumPartitions()).fit(train)
+
+
+def area_on(model, rows: DataFrame) -> float:
+    """Exact area under ROC of a fitted model on rows that hold both labels."""
+    return exact_auc_evaluator().evaluate(model.transform(rows))
 
 
 def exact_auc_evaluator() -> BinaryClassificationEvaluator:
@@ -84,13 +90,6 @@ def param_grid(lr: LogisticRegression, settings: list[tuple[float, float]]):
     return [{lr.regParam: reg, lr.elasticNetParam: en} for reg, en in settings]
 
 
-def default_settings() -> list[tuple[float, float]]:
-    grid = ParamGridBuilder()
-    lr = logistic_regression()
-    maps = grid.addGrid(lr.regParam, DEFAULT_REG_PARAMS).addGrid(lr.elasticNetParam, DEFAULT_ELASTIC_NET_PARAMS).build()
-    return [(m[lr.regParam], m[lr.elasticNetParam]) for m in maps]
-
-
 def cross_validate(
     train: DataFrame,
     settings: list[tuple[float, float]],
@@ -104,7 +103,7 @@ def cross_validate(
     The best setting is the first with the highest mean validation AUC, so
     ties go to the earliest setting in grid order.
     """
-    lr = logistic_regression(max_iter=max_iter)
+    lr = logistic_regression(max_iter=max_iter, partitions=train.rdd.getNumPartitions())
     cv = CrossValidator(
         estimator=lr,
         estimatorParamMaps=param_grid(lr, settings),

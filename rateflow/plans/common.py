@@ -29,6 +29,6 @@ def usable(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usable_rows(listed(spark, tables_dir))
 
 
-def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned table, computed from the listed rows."""
-    return clean_reviews(listed(spark, tables_dir))
+def cleaned(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The cleaned table, computed from the listed rows, with the raw columns in ``keep``."""
+    return clean_reviews(listed(spark, tables_dir), keep)

@@ -79,11 +79,6 @@ def quarantine_invalid_reviews(spark: SparkSession, tables_dir: str) -> DataFram
     return spark.read.parquet(f"{root}/quarantine").select("review_id", "file_name", "reason")
 
 
-def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantined rows computed without writing anything."""
-    return quarantined_rows(listed(spark, tables_dir))
-
-
 def file_date_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file present (listed or not): rows, date span, landing time, largest lag."""
     return profile.file_date_coverage(read_reviews(spark, tables_dir))

@@ -36,24 +36,10 @@ CHOSEN_ELASTIC_NET_PARAM = 0.0
 MAX_TUNING_SETTINGS = 10_000
 
 # Bump when the training recipe changes, so stored models are not reused.
-RECIPE_VERSION = "1"
+RECIPE_VERSION = "2"
 
 
-MODEL_ROW_COLUMNS = ["review_id", "star_rating", "label", "features", "u"]
-
-
-def model_rows(spark: SparkSession, tables_dir: str, stop_words: list[str] | None = None):
-    """Fit the feature encoding on all cleaned rows and encode them.
-
-    Returns (encoding, cached rows) where the rows hold review_id,
-    star_rating, label, features and ``u``, the split draw taken per cleaned
-    row before encoding. Release the cache once the rows are written.
-    """
-    words = stop_words if stop_words is not None else stop_word_list(read_stop_words(spark, tables_dir))
-    base = with_uniform(cleaned(spark, tables_dir), SPLIT_SEED)
-    enc, encoded = encoding.fit_and_encode(base, words)
-    encoded.rows = encoded.rows.select(*MODEL_ROW_COLUMNS)
-    return enc, encoded
+MODEL_ROW_COLUMNS = ["row", "review_id", "star_rating", "label", "features", "u", "review_date", "product_category", "stems"]
 
 
 def train_rows(rows: DataFrame) -> DataFrame:
@@ -90,6 +76,10 @@ class TrainedModel:
     def rows_path(self) -> str:
         return f"{self.features_root}/model_rows"
 
+    @property
+    def stemmed_path(self) -> str:
+        return f"{self.features_root}/stemmed_rows"
+
     @property
     def tuning_path(self) -> str:
         return f"{self.model_root}/cross_validation"
@@ -107,35 +97,42 @@ class TrainedModel:
     def rows(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.rows_path)
 
+    def stemmed_rows(self, spark: SparkSession) -> DataFrame:
+        """All cleaned rows with their stems, those without a feature vector included."""
+        return spark.read.parquet(self.stemmed_path)
+
     def tuning(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.tuning_path)
 
 
 def store_features(spark: SparkSession, tables_dir: str, target: str) -> None:
-    """Fit the encoding on all cleaned rows and write it with the encoded rows.
+    """Stem all cleaned rows, fit the encoding on them and write it with the encoded rows.
 
-    Writing the rows (with their split draw) and reading them back fixes
-    the split and cuts the lineage before any model is fitted.
+    ``u``, the split draw of each row, is stored with the stems, so the split
+    is fixed before any model is fitted.
     """
-    enc, encoded = model_rows(spark, tables_dir)
-    try:
-        enc.write().save(f"{target}/encoding")
-        encoded.rows.write.mode("errorifexists").parquet(f"{target}/model_rows")
-    finally:
-        encoded.release()
+    words = stop_word_list(read_stop_words(spark, tables_dir))
+    rows = with_uniform(cleaned(spark, tables_dir, keep=("review_date",)), SPLIT_SEED)
+    text_model, stemmed = encoding.store_stems(rows, words, f"{target}/stemmed_rows")
+    fitted, encoded = encoding.fit_and_encode(text_model, stemmed)
+    fitted.write().save(f"{target}/encoding")
+    encoded.select(*MODEL_ROW_COLUMNS).write.mode("errorifexists").parquet(f"{target}/model_rows")
+
+
+def store_chosen_model(spark: SparkSession, run: TrainedModel, target: str) -> None:
+    """Fit the chosen setting on the training split and write the model."""
+    train, _ = lr.prepare_training(train_rows(run.rows(spark)))
+    lr.fit_logistic(train, CHOSEN_REG_PARAM, CHOSEN_ELASTIC_NET_PARAM).write().save(target)
 
 
 def store_tuned_model(spark: SparkSession, tables_dir: str, run: TrainedModel, target: str) -> None:
     """Tune over the grid by k-fold AUC on the training split, refit the best, write both."""
     settings, folds, max_iter = tuning_settings(spark, tables_dir)
     train, parallelism = lr.prepare_training(train_rows(run.rows(spark)))
-    try:
-        cv = lr.cross_validate(
-            train, [(reg, en) for _, reg, en in settings], folds=folds, max_iter=max_iter, seed=SPLIT_SEED,
-            parallelism=parallelism,
-        )
-    finally:
-        train.unpersist()
+    cv = lr.cross_validate(
+        train, [(reg, en) for _, reg, en in settings], folds=folds, max_iter=max_iter, seed=SPLIT_SEED,
+        parallelism=parallelism,
+    )
     metrics = [(sid, float(reg), float(en), float(m)) for (sid, reg, en), m in zip(settings, cv.avgMetrics)]
     spark.createDataFrame(
         metrics, "setting_id int, reg_param double, elastic_net_param double, mean_auc double"
@@ -198,6 +195,14 @@ def trained_model(spark: SparkSession, tables_dir: str) -> TrainedModel:
     return run
 
 
+def chosen_model(spark: SparkSession, tables_dir: str) -> tuple[TrainedModel, LogisticRegressionModel]:
+    """The stored features and the model with the chosen setting, fitted once."""
+    base = f"{checkpoint_root(spark)}/rating_models/{_model_key(spark, tables_dir)}"
+    run = stored_features(spark, tables_dir)
+    root = _stored(spark, base, "chosen_model", lambda target: store_chosen_model(spark, run, target))
+    return run, LogisticRegressionModel.load(root)
+
+
 # ---- reports -----------------------------------------------------------------
 
 
@@ -207,15 +212,10 @@ def fit_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     One row: num_coefficients, nonzero_coefficients, intercept and the exact
     train AUC of the fitted probabilities.
     """
-    rows = stored_features(spark, tables_dir).rows(spark)
-    train, _ = lr.prepare_training(train_rows(rows))
-    try:
-        fitted = lr.fit_logistic(train, CHOSEN_REG_PARAM, CHOSEN_ELASTIC_NET_PARAM)
-        n, nonzero, intercept = lr.coefficient_summary(fitted)
-        scored = lr.probabilities(fitted, train, ["label"])
-        auc = evaluation.area_under_roc(scored, "label", "probability").first().auc
-    finally:
-        train.unpersist()
+    run, fitted = chosen_model(spark, tables_dir)
+    n, nonzero, intercept = lr.coefficient_summary(fitted)
+    scored = lr.probabilities(fitted, train_rows(run.rows(spark)), ["label"])
+    auc = evaluation.area_under_roc(scored, "label", "probability").first().auc
     return spark.createDataFrame(
         [(n, nonzero, intercept, auc)],
         "num_coefficients int, nonzero_coefficients int, intercept double, train_auc double",

@@ -67,6 +67,16 @@ def spread_narrow_input(df: DataFrame, scan: DataFrame) -> DataFrame:
     return df
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder and read it back.
+
+    Cuts the lineage like a checkpoint, but in columnar form: later steps read
+    only the columns they need, and the files outlive a lost executor.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 

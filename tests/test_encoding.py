@@ -3,6 +3,7 @@
 from rateflow.operators import encoding
 from rateflow.operators.text_features import term_buckets
 from rateflow.schema import CLEANED_COLUMNS
+from rateflow.session import scratch_path
 
 SCHEMA = "review_id string, clean_review_body string, star_rating double, verified_purchase string, product_category string, helpful_votes int, wordCount int"
 
@@ -18,11 +19,9 @@ TRAIN = [
 
 def test_widths_and_newer_rows(spark):
     train = spark.createDataFrame(TRAIN, SCHEMA).select(*CLEANED_COLUMNS)
-    model, encoded = encoding.fit_and_encode(train, ["a", "after", "it"])
-    try:
-        rows = {r.review_id: r for r in encoded.rows.collect()}
-    finally:
-        encoded.release()
+    stems = encoding.store_stems(train, ["a", "after", "it"], scratch_path(spark, "stems"))
+    model, encoded = encoding.fit_and_encode(*stems)
+    rows = {r.review_id: r for r in encoded.collect()}
     assert set(rows) == {"r1", "r2", "r3", "r4"}  # r5 has no verified flag
     # categories: Phones, Shoes (2 each), Books -> width 2; flag Y, N -> width 1;
     # helpful votes up to 3 -> width 3; word counts up to 4 -> width 4; then 2^18 buckets
@@ -44,11 +43,9 @@ def test_fit_on_training_rows_only(spark):
 
     rows = TRAIN[:4] + [("t1", "zebra great", 4.0, "N", "Toys", 7, 9)]
     df = spark.createDataFrame(rows, SCHEMA).withColumn("is_train", F.col("review_id") != "t1")
-    model, encoded = encoding.fit_and_encode(df, ["a"], unseen="keep", fit_rows=F.col("is_train"))
-    try:
-        got = {r.review_id: r for r in encoded.rows.collect()}
-    finally:
-        encoded.release()
+    stems = encoding.store_stems(df, ["a"], scratch_path(spark, "stems"))
+    model, encoded = encoding.fit_and_encode(*stems, unseen="keep", fit_rows=F.col("is_train"))
+    got = {r.review_id: r for r in encoded.collect()}
     assert set(got) == {"r1", "r2", "r3", "r4", "t1"}
     assert len({r.features.size for r in got.values()}) == 1
     tfidf = {r.review_id: r.tfidf for r in got.values()}
@@ -57,3 +54,9 @@ def test_fit_on_training_rows_only(spark):
     buckets = {r.term: r.bucket for r in term_buckets(terms).collect()}
     assert tfidf["t1"][buckets["zebra"]] == 0.0
     assert tfidf["t1"][buckets["great"]] > 0.0
+    # The largest value seen has a slot, and the next one stands for all larger values.
+    votes, words = got["t1"].helpful_votes_vector, got["t1"].wordCount_vector
+    assert (votes.size, list(votes.indices), words.size, list(words.indices)) == (4, [3], 6, [5])
+    assert list(got["r2"].helpful_votes_vector.indices) == [2]
+    categories = {i: list(r.product_category_vector.indices) for i, r in got.items()}
+    assert len(categories["t1"]) == 1 and categories["t1"] not in (categories["r1"], categories["r3"])

@@ -36,8 +36,8 @@ def test_half_written_marker_is_replaced(spark, tmp_path):
 
 def test_store_key_follows_the_tables(spark, data_root, tmp_path):
     for name in ("reviews", "review_manifest", "stop_words", "tuning_grid"):
-        shutil.copy(data_root / "sf0.001" / f"{name}.parquet", tmp_path / f"{name}.parquet")
+        shutil.copyfile(data_root / "sf0.001" / f"{name}.parquet", tmp_path / f"{name}.parquet")
     before = model._model_key(spark, str(tmp_path))
     assert before == model._model_key(spark, str(tmp_path))
-    shutil.copy(data_root / "sf0.01" / "reviews.parquet", tmp_path / "reviews.parquet")
+    shutil.copyfile(data_root / "sf0.01" / "reviews.parquet", tmp_path / "reviews.parquet")
     assert before != model._model_key(spark, str(tmp_path))
