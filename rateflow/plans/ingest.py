@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rateflow.operators import profile, versions
 from rateflow.operators.cleaning import (
     cleaned_condition,
-    quarantined_rows,
     usable_condition,
     with_quarantine_reason,
 )
@@ -17,6 +17,7 @@ from rateflow.session import scratch_path
 from rateflow.sources.manifest import listed_names, manifest_names, reconcile
 from rateflow.sources.sinks import write_parquet
 from rateflow.sources.tables import read_manifest, read_reviews
+from rateflow.streaming.current import CurrentReviews
 
 
 def load_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,29 +55,25 @@ def conflicting_review_versions(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def upsert_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current version of every listed review id."""
-    return versions.latest_versions(listed(spark, tables_dir))
+    """The current version of every listed review id, merged into a fresh target table."""
+    target = CurrentReviews(scratch_path(spark, "current_reviews"))
+    target.merge(listed(spark, tables_dir), batch_id=0)
+    return target.read(spark)
 
 
-def split_valid_and_quarantined(listed_df: DataFrame, valid_path: str, quarantine_path: str) -> None:
-    """Write passing rows and failing rows (with their reason) to separate tables.
+def split_valid_and_quarantined(listed_df: DataFrame, target: str) -> DataFrame:
+    """Write all rows once, in one folder per outcome, and return them: ``reason`` is null for passing rows.
 
-    The rows are tagged once and every listed row lands in exactly one output.
+    Readers of one outcome open only its folder.
     """
-    tagged = with_quarantine_reason(listed_df)
-    write_parquet(tagged.where(F.col("reason").isNull()).drop("reason"), valid_path)
-    write_parquet(tagged.where(F.col("reason").isNotNull()), quarantine_path)
+    with_quarantine_reason(listed_df).write.partitionBy("reason").mode("errorifexists").parquet(target)
+    return listed_df.sparkSession.read.schema(T.StructType([*listed_df.schema.fields, T.StructField("reason", T.StringType())])).parquet(target)
 
 
 def quarantine_invalid_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Listed rows unusable for modelling, each with the first rule it fails.
-
-    Writes the passing and the quarantined rows to two tables under the
-    checkpoint folder and returns the quarantined ones.
-    """
-    root = scratch_path(spark, "validated_reviews")
-    split_valid_and_quarantined(listed(spark, tables_dir), f"{root}/valid", f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/quarantine").select("review_id", "file_name", "reason")
+    """Listed rows unusable for modelling, each with the first rule it fails; passing rows are stored beside them."""
+    validated = split_valid_and_quarantined(listed(spark, tables_dir), scratch_path(spark, "validated_reviews"))
+    return validated.where(F.col("reason").isNotNull()).select("review_id", "file_name", "reason")
 
 
 def file_date_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,6 +56,11 @@ def listed_rows(reviews: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
+def unlisted_rows(reviews: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Rows of files that the manifest doesn't list, repeats kept."""
+    return reviews.join(listed_names(manifest), on="file_name", how="left_anti").select(*reviews.columns)
+
+
 def reconcile(manifest: DataFrame, reviews: DataFrame) -> DataFrame:
     """Compare listed names with files present in the raw table.
 
