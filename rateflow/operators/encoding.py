@@ -21,7 +21,7 @@ the number of rows.
 from __future__ import annotations
 
 from pyspark import keyword_only
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import (
     IDF,
     OneHotEncoder,
@@ -147,20 +147,26 @@ def fit_count_encoder(fit_on: DataFrame, unseen: str = "error"):
     ).fit(with_count_doubles(fit_on.where(counts_usable())))
 
 
-def store_stems(cleaned: DataFrame, stop_words: list[str], target: str) -> tuple[PipelineModel, DataFrame]:
+def text_model(stop_words: list[str]) -> PipelineModel:
+    """The text stages as a pipeline; none of them is fitted on data."""
+    return PipelineModel(stages=text_stages(stop_words))
+
+
+def store_stems(cleaned: DataFrame, stop_words: list[str], target: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Write the cleaned rows with ``stems`` in place of their text; fails if ``target`` exists.
 
-    Adds ``row``, a number that tells repeated rows apart. Returns the fitted
-    text stages and the stored rows, so that whatever is fitted or counted
-    later never stems the text again.
+    ``keep`` may name what the stems come from, to be stored too: ``tokens``, and
+    ``kept``, those without stop words.
+
+    Adds ``row``, a number that tells repeated rows apart. Whatever is fitted
+    or counted later reads these rows and never stems the text again.
     """
-    text_model = Pipeline(stages=text_stages(stop_words)).fit(cleaned)
-    stemmed = text_model.transform(cleaned).drop("clean_review_body", "tokens", "kept")
-    return text_model, stored(stemmed.withColumn("row", F.monotonically_increasing_id()), target)
+    stemmed = text_model(stop_words).transform(cleaned).drop("clean_review_body", *{"tokens", "kept"} - set(keep))
+    return stored(stemmed.withColumn("row", F.monotonically_increasing_id()), target)
 
 
 def fit_and_encode(
-    text_model: PipelineModel, stemmed: DataFrame, unseen: str = "error", fit_rows: F.Column | None = None
+    text: PipelineModel, stemmed: DataFrame, unseen: str = "error", fit_rows: F.Column | None = None
 ) -> tuple[PipelineModel, DataFrame]:
     """Fit the feature encoders on stored rows with stems and encode those rows.
 
@@ -178,7 +184,7 @@ def fit_and_encode(
     assembler = VectorAssembler(inputCols=VECTOR_COLUMNS, outputCol="features")
     stages = [hashing, idf, indexer, CountsAsDoubles(), category_encoder, count_encoder, assembler]
     encoded = with_compact_metadata(PipelineModel(stages=stages).transform(encodable(stemmed)), "features")
-    return PipelineModel(stages=[*text_model.stages, *stages]), encoded.withColumn("label", binary_label("star_rating"))
+    return PipelineModel(stages=[*text.stages, *stages]), encoded.withColumn("label", binary_label("star_rating"))
 
 
 class CountsAsDoubles(Transformer, DefaultParamsReadable, DefaultParamsWritable):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateflow.operators import text_features as tf
-from rateflow.plans.model import chosen_model, trained_model
+from rateflow.plans.model import chosen_model, stemmed_rows, trained_model
 
 # The blocks of the feature vector, in order.
 BLOCKS = ["category", "verified", "helpful_votes", "word_count", "text"]
@@ -56,7 +56,7 @@ def rating_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
         block = F.when(F.col("slot") >= begins[name], F.lit(name)).otherwise(block)
     number = F.col("slot") - F.when(F.col("block") == "helpful_votes", begins["helpful_votes"]).otherwise(begins["word_count"])
     is_count = F.col("block").isin("helpful_votes", "word_count")
-    sources = slot_sources(spark, encoding, run.stemmed_rows(spark))
+    sources = slot_sources(spark, encoding, stemmed_rows(spark, tables_dir))
     return (
         weights.join(reviews, "slot", "left")
         .join(sources, "slot", "left")

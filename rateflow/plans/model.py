@@ -76,10 +76,6 @@ class TrainedModel:
     def rows_path(self) -> str:
         return f"{self.features_root}/model_rows"
 
-    @property
-    def stemmed_path(self) -> str:
-        return f"{self.features_root}/stemmed_rows"
-
     @property
     def tuning_path(self) -> str:
         return f"{self.model_root}/cross_validation"
@@ -97,24 +93,13 @@ class TrainedModel:
     def rows(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.rows_path)
 
-    def stemmed_rows(self, spark: SparkSession) -> DataFrame:
-        """All cleaned rows with their stems, those without a feature vector included."""
-        return spark.read.parquet(self.stemmed_path)
-
     def tuning(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.tuning_path)
 
 
-def store_features(spark: SparkSession, tables_dir: str, target: str) -> None:
-    """Stem all cleaned rows, fit the encoding on them and write it with the encoded rows.
-
-    ``u``, the split draw of each row, is stored with the stems, so the split
-    is fixed before any model is fitted.
-    """
-    words = stop_word_list(read_stop_words(spark, tables_dir))
-    rows = with_uniform(cleaned(spark, tables_dir, keep=("review_date",)), SPLIT_SEED)
-    text_model, stemmed = encoding.store_stems(rows, words, f"{target}/stemmed_rows")
-    fitted, encoded = encoding.fit_and_encode(text_model, stemmed)
+def store_features(stop_words: list[str], stemmed: DataFrame, target: str) -> None:
+    """Fit the encoding on all stemmed rows and write it with the encoded rows."""
+    fitted, encoded = encoding.fit_and_encode(encoding.text_model(stop_words), stemmed)
     fitted.write().save(f"{target}/encoding")
     encoded.select(*MODEL_ROW_COLUMNS).write.mode("errorifexists").parquet(f"{target}/model_rows")
 
@@ -180,16 +165,36 @@ def _stored(spark: SparkSession, base: str, name: str, build) -> str:
     return root
 
 
+def _base(spark: SparkSession, tables_dir: str) -> str:
+    return f"{checkpoint_root(spark)}/rating_models/{_model_key(spark, tables_dir)}"
+
+
+def stemmed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All cleaned rows with their stems in place of their text, stored once for every report that needs them.
+
+    ``u``, the split draw of each row, is stored too, so the split is fixed
+    before any model is fitted; ``row`` tells repeated rows apart.
+    """
+
+    def store(target: str) -> None:
+        rows = with_uniform(cleaned(spark, tables_dir, keep=("review_date", "file_name", "ingested_at")), SPLIT_SEED)
+        encoding.store_stems(rows, stop_word_list(read_stop_words(spark, tables_dir)), target)
+
+    return spark.read.parquet(_stored(spark, _base(spark, tables_dir), "stemmed_rows", store))
+
+
 def stored_features(spark: SparkSession, tables_dir: str) -> TrainedModel:
     """The stored encoding and encoded rows for ``tables_dir``."""
-    base = f"{checkpoint_root(spark)}/rating_models/{_model_key(spark, tables_dir)}"
-    root = _stored(spark, base, "features", lambda target: store_features(spark, tables_dir, target))
-    return TrainedModel(root)
+
+    def store(target: str) -> None:
+        store_features(stop_word_list(read_stop_words(spark, tables_dir)), stemmed_rows(spark, tables_dir), target)
+
+    return TrainedModel(_stored(spark, _base(spark, tables_dir), "features", store))
 
 
 def trained_model(spark: SparkSession, tables_dir: str) -> TrainedModel:
     """The stored tuned model for ``tables_dir``, training one if none is published."""
-    base = f"{checkpoint_root(spark)}/rating_models/{_model_key(spark, tables_dir)}"
+    base = _base(spark, tables_dir)
     run = stored_features(spark, tables_dir)
     run.model_root = _stored(spark, base, "model", lambda target: store_tuned_model(spark, tables_dir, run, target))
     return run
@@ -197,7 +202,7 @@ def trained_model(spark: SparkSession, tables_dir: str) -> TrainedModel:
 
 def chosen_model(spark: SparkSession, tables_dir: str) -> tuple[TrainedModel, LogisticRegressionModel]:
     """The stored features and the model with the chosen setting, fitted once."""
-    base = f"{checkpoint_root(spark)}/rating_models/{_model_key(spark, tables_dir)}"
+    base = _base(spark, tables_dir)
     run = stored_features(spark, tables_dir)
     root = _stored(spark, base, "chosen_model", lambda target: store_chosen_model(spark, run, target))
     return run, LogisticRegressionModel.load(root)

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateflow.operators import profile
+from rateflow.operators import history, profile
 from rateflow.operators.cleaning import clean_reviews as clean
 from rateflow.operators.cleaning import usable_condition, usable_rows
 from rateflow.plans.common import cleaned, listed, usable
@@ -134,3 +134,13 @@ def run_profile_job(listed_df: DataFrame, cleaned_target: str) -> DataFrame:
 def profile_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole exploratory job; returns its reports as (report, row)."""
     return run_profile_job(listed(spark, tables_dir), scratch_path(spark, "cleaned_reviews"))
+
+
+def product_rating_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews and mean rating per product and month, in the month and to date."""
+    return history.product_rating_history(listed(spark, tables_dir))
+
+
+def review_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per review, how its reviewer had rated and how its product had been rated before that day."""
+    return history.review_history_features(listed(spark, tables_dir))

@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rateflow.operators import drift
 from rateflow.operators import text_features as tf
 from rateflow.plans.common import cleaned
+from rateflow.plans.model import stemmed_rows
 from rateflow.session import reliable_checkpoint
 from rateflow.sources.tables import read_stop_words
 
@@ -29,7 +31,7 @@ def kept_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tf.remove_stop_words(token_rows(spark, tables_dir), words, "tokens", "kept")
 
 
-def stemmed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def token_and_stem_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned rows with tokens, kept tokens and stems."""
     return tf.stem_tokens(kept_rows(spark, tables_dir), "kept", "stems")
 
@@ -46,12 +48,12 @@ def remove_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stem_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """review_id and the Porter2 stems of its kept tokens."""
-    return stemmed_rows(spark, tables_dir).select("review_id", "stems")
+    return token_and_stem_rows(spark, tables_dir).select("review_id", "stems")
 
 
 def hashed_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cleaned row and bucket: how many of its stems hash there."""
-    return tf.hashed_term_counts(stemmed_rows(spark, tables_dir))
+    return tf.hashed_term_counts(token_and_stem_rows(spark, tables_dir))
 
 
 def idf_table(spark: SparkSession, tables_dir: str, reuse_counts: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -63,7 +65,7 @@ def idf_table(spark: SparkSession, tables_dir: str, reuse_counts: bool = False)
     stemming the text again.
     """
     documents = cleaned(spark, tables_dir).count()
-    counts = tf.hashed_term_counts(stemmed_rows(spark, tables_dir))
+    counts = tf.hashed_term_counts(token_and_stem_rows(spark, tables_dir))
     if reuse_counts:
         counts = reliable_checkpoint(counts)
     return counts, tf.idf_weights(counts, documents)
@@ -82,21 +84,21 @@ def tf_idf_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def term_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per distinct stem: rows containing it and total occurrences."""
-    return tf.term_document_frequency(stemmed_rows(spark, tables_dir))
+    return tf.term_document_frequency(token_and_stem_rows(spark, tables_dir))
 
 
 def frequent_terms_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stems making up at least 0.1% of all stem occurrences, with their counts."""
-    return tf.frequent_terms(stemmed_rows(spark, tables_dir), FREQUENT_SUPPORT)
+    return tf.frequent_terms(token_and_stem_rows(spark, tables_dir), FREQUENT_SUPPORT)
 
 
 def top_terms_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 most frequent stems for rating above 3 and for the rest."""
-    return tf.top_terms_by_label(stemmed_rows(spark, tables_dir), 20)
+    return tf.top_terms_by_label(token_and_stem_rows(spark, tables_dir), 20)
 
 
 def distinct_stems(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stemmed_rows(spark, tables_dir).select(F.explode("stems").alias("term")).distinct()
+    return token_and_stem_rows(spark, tables_dir).select(F.explode("stems").alias("term")).distinct()
 
 
 def hash_bucket_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,7 +108,7 @@ def hash_bucket_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch estimates of distinct tokens and distinct stems, in one pass."""
-    rows = stemmed_rows(spark, tables_dir)
+    rows = token_and_stem_rows(spark, tables_dir)
     tagged = F.concat(
         F.transform("tokens", lambda x: F.struct(F.lit("t").alias("kind"), x.alias("v"))),
         F.transform("stems", lambda x: F.struct(F.lit("s").alias("kind"), x.alias("v"))),
@@ -128,7 +130,7 @@ def vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     Stems are computed once and cached; each exact distinct count is its
     own aggregation over the cached rows.
     """
-    rows = stemmed_rows(spark, tables_dir).select("tokens", "kept", "stems").persist()
+    rows = token_and_stem_rows(spark, tables_dir).select("tokens", "kept", "stems").persist()
     try:
         sizes = rows.agg(
             F.sum(F.size("tokens")).cast("bigint").alias("total_tokens"),
@@ -144,3 +146,8 @@ def vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
         [(sizes.total_tokens or 0, distinct_tokens, sizes.kept_tokens or 0, distinct_stem_count, used_buckets)],
         "total_tokens bigint, distinct_tokens bigint, kept_tokens bigint, distinct_stems bigint, used_buckets bigint",
     )
+
+
+def file_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file and column, how far its values are from those of all earlier files."""
+    return drift.file_drift(stemmed_rows(spark, tables_dir))

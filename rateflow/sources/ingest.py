@@ -24,11 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from rateflow.schema import RAW_SCHEMA
-from rateflow.session import is_bounded
 from rateflow.sources.manifest import manifest_names
 
-# Most file names handled by one run; the names travel to the driver.
-MAX_FILES_PER_RUN = 100_000
+# File names committed together; they travel to the driver. A longer backlog takes several runs.
+FILES_PER_RUN = 100_000
 
 LOG_SCHEMA = "run string, file_name string"
 
@@ -55,13 +54,19 @@ def loaded_table(spark: SparkSession, raw_root: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(*[f"{raw_root.rstrip('/')}/{run}" for run in runs])
 
 
-def pending_files(spark: SparkSession, manifest: DataFrame, raw_root: str) -> list[str]:
-    """Listed names with no committed load, in name order."""
+def pending_files(
+    spark: SparkSession, manifest: DataFrame, raw_root: str, landed: DataFrame | None = None, after: str = ""
+) -> list[str]:
+    """Listed names with no committed load, in name order: the next ones after a name, at most one run's worth.
+
+    With ``landed``, only names in that table (``file_name``).
+    """
     loaded = load_log(spark, raw_root).select("file_name").distinct()
     pending = manifest_names(manifest).select("file_name").join(loaded, on="file_name", how="left_anti")
-    if not is_bounded(pending, MAX_FILES_PER_RUN):
-        raise ValueError(f"more than {MAX_FILES_PER_RUN} new files in one run")
-    return [r.file_name for r in pending.orderBy("file_name").collect()]
+    if landed is not None:
+        pending = pending.join(landed, on="file_name", how="left_semi")
+    pending = pending.where(F.col("file_name") > after).orderBy("file_name").limit(FILES_PER_RUN)
+    return [r.file_name for r in pending.collect()]
 
 
 def write_run(rows: DataFrame, raw_root: str) -> str:
@@ -82,25 +87,28 @@ def ingest_new_files(
     manifest: DataFrame,
     rows_of: Callable[[list[str]], DataFrame],
     raw_root: str,
+    landed: DataFrame | None = None,
 ) -> list[str]:
-    """Load the listed files not loaded yet; returns the names of those that had rows.
-
-    A listed file that hasn't landed stays pending, so a later run loads it.
+    """Load the listed files not loaded yet; returns their names.
 
     ``rows_of(names)`` returns the raw rows (17 columns) of those files, for
     example the export files read by path, or a landed table filtered on
-    ``file_name`` (a pushed-down filter).
+    ``file_name`` (a pushed-down filter). A listed file that hasn't landed
+    stays pending, so a later run loads it. ``landed`` names the files that
+    have, even if they hold no rows; without it, those with rows have.
     """
-    files = pending_files(spark, manifest, raw_root)
-    if not files:
-        return []
-    rows = rows_of(files).select(*[f.name for f in RAW_SCHEMA.fields])
-    run = write_run(rows, raw_root)
-    landed = spark.read.schema(RAW_SCHEMA).parquet(f"{raw_root.rstrip('/')}/{run}").select("file_name").distinct()
-    files = sorted(r.file_name for r in landed.collect())
-    if files:
-        commit_run(spark, raw_root, run, files)
-    return files
+    loaded, last = [], ""
+    while files := pending_files(spark, manifest, raw_root, landed, last):
+        last = files[-1]
+        rows = rows_of(files).select(*[f.name for f in RAW_SCHEMA.fields])
+        run = write_run(rows, raw_root)
+        if landed is None:
+            found = spark.read.schema(RAW_SCHEMA).parquet(f"{raw_root.rstrip('/')}/{run}").select("file_name").distinct()
+            files = sorted(r.file_name for r in found.collect())
+        if files:
+            commit_run(spark, raw_root, run, files)
+            loaded += files
+    return loaded
 
 
 def rows_from_table(table: DataFrame) -> Callable[[list[str]], DataFrame]:

@@ -22,6 +22,10 @@ from rateflow.schema import (
 )
 
 
+# Quotes in a quoted value are doubled; the CSV reader would expect a backslash.
+EXPORT_DIALECT = {"quote": '"', "escape": '"'}
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -55,11 +59,12 @@ def read_review_files(
     """Read exported review files (tab-separated, with header) as one table.
 
     Uses the declared 15-column line schema; an empty field reads as null and
-    a short line is padded with nulls. ``schema=None`` infers types instead,
+    a short line is padded with nulls. Quotes within a quoted value are doubled,
+    so a backslash is a character like any other. ``schema=None`` infers types instead,
     at the cost of an extra pass over the files. Extra reader options
     (``quote``, ``mode``...) pass straight through.
     """
-    reader = spark.read.options(**options)
+    reader = spark.read.options(**EXPORT_DIALECT).options(**options)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(list(paths), sep=sep, header=True)
 
@@ -72,30 +77,3 @@ def with_file_lineage(rows: DataFrame) -> DataFrame:
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("ingested_at"),
     )
-
-
-def scan_manifest(
-    spark: SparkSession,
-    manifest: DataFrame,
-    base_uri: str,
-    sep: str = "\t",
-    max_files: int = 1_000_000,
-    **options,
-) -> DataFrame:
-    """Read every file the manifest lists under ``base_uri`` as one raw table.
-
-    Names are trimmed and de-duplicated, so a file listed twice is read
-    once; only the list of names (bounded by ``max_files``) reaches the
-    driver. Rows carry their file's name and landing time.
-    """
-    from rateflow.sources.manifest import manifest_names
-    from rateflow.session import is_bounded
-
-    names = manifest_names(manifest).select("file_name")
-    if not is_bounded(names, max_files):
-        raise ValueError(f"manifest lists more than {max_files} files")
-    base = base_uri.rstrip("/")
-    paths = [f"{base}/{r.file_name}" for r in names.orderBy("file_name").collect()]
-    if not paths:
-        return spark.createDataFrame([], RAW_SCHEMA)
-    return with_file_lineage(read_review_files(spark, paths, sep=sep, **options))

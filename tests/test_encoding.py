@@ -20,7 +20,7 @@ TRAIN = [
 def test_widths_and_newer_rows(spark):
     train = spark.createDataFrame(TRAIN, SCHEMA).select(*CLEANED_COLUMNS)
     stems = encoding.store_stems(train, ["a", "after", "it"], scratch_path(spark, "stems"))
-    model, encoded = encoding.fit_and_encode(*stems)
+    model, encoded = encoding.fit_and_encode(encoding.text_model(["a", "after", "it"]), stems)
     rows = {r.review_id: r for r in encoded.collect()}
     assert set(rows) == {"r1", "r2", "r3", "r4"}  # r5 has no verified flag
     # categories: Phones, Shoes (2 each), Books -> width 2; flag Y, N -> width 1;
@@ -44,7 +44,7 @@ def test_fit_on_training_rows_only(spark):
     rows = TRAIN[:4] + [("t1", "zebra great", 4.0, "N", "Toys", 7, 9)]
     df = spark.createDataFrame(rows, SCHEMA).withColumn("is_train", F.col("review_id") != "t1")
     stems = encoding.store_stems(df, ["a"], scratch_path(spark, "stems"))
-    model, encoded = encoding.fit_and_encode(*stems, unseen="keep", fit_rows=F.col("is_train"))
+    model, encoded = encoding.fit_and_encode(encoding.text_model(["a"]), stems, unseen="keep", fit_rows=F.col("is_train"))
     got = {r.review_id: r for r in encoded.collect()}
     assert set(got) == {"r1", "r2", "r3", "r4", "t1"}
     assert len({r.features.size for r in got.values()}) == 1

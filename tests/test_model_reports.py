@@ -132,3 +132,36 @@ def test_best_model_parameters(spark, tables):
     assert values["fitIntercept"].lower() == values["standardization"].lower() == "true"
     fitted = model.trained_model(spark, tables).model()
     assert set(values) == {p.name for p in fitted.params if fitted.isDefined(p)}
+
+
+def test_feature_sets(spark, tables):
+    rows = {r.feature_set: r for r in validation.compare_feature_sets(spark, tables).collect()}
+    without = {"no_category", "no_verified", "no_votes", "no_word_count", "no_text"}
+    assert set(rows) == {"all", *without, "unstemmed", "with_stop_words", "word_pairs"}
+    last = max(validation.learning_curve(spark, tables).collect())
+    assert rows["all"].test_auc == pytest.approx(last.test_auc, rel=0.01)
+    assert {r.test_rows for r in rows.values()} == {last.test_rows}
+
+
+def test_masked_blocks_and_other_terms(spark, tables):
+    run = model.stored_features(spark, tables)
+    begins = explain.first_slots(run.encoding())
+    rows = run.rows(spark).limit(20).select("row", "features")
+    masked = {r.row: r.features for r in validation.without_block(rows, begins, "word_count").collect()}
+    for row in rows.collect():
+        inside = lambda i: begins["word_count"] <= i < begins["text"]
+        kept = {i: v for i, v in zip(row.features.indices, row.features.values) if not inside(i)}
+        assert {i: v for i, v in zip(masked[row.row].indices, masked[row.row].values) if v} == {i: v for i, v in kept.items() if v}
+    terms = spark.createDataFrame([(["a"], ["b"], ["x", "y", "z"]), ([], [], [])], "tokens array<string>, kept array<string>, stems array<string>")
+    found = terms.select(validation.text_variants()["word_pairs"].alias("t")).collect()
+    assert [r.t for r in found] == [["x", "y", "z", "x y", "y z"], []]
+
+
+def test_star_ratings(spark, tables):
+    rows = validation.predict_star_rating(spark, tables).collect()
+    counts = Counter((r.split, r.star_rating) for r in validation.rows_by_key(spark, tables).collect())
+    assert {r.star_rating: (r.train_rows, r.test_rows) for r in rows} == {
+        rating: (counts["train", rating], counts["test", rating]) for _, rating in counts
+    }
+    assert sum(r.predicted_rows for r in rows) == sum(r.test_rows for r in rows)
+    assert all(r.hits <= min(r.test_rows, r.predicted_rows) for r in rows)

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from rateflow.operators.cleaning import clean_reviews
 from rateflow.schema import MANIFEST_SCHEMA, RAW_COLUMNS
-from rateflow.sources.tables import scan_manifest
+from rateflow.session import scratch_path
+from rateflow.sources.exports import load_new_exports, missing_exports, scan_manifest
+from rateflow.sources.ingest import loaded_table
 
 HEADER = "\t".join(
     ["marketplace", "customer_id", "review_id", "product_id", "product_parent", "product_title",
@@ -69,3 +71,18 @@ def test_export_stream_matches_manifest_scan(spark):
     got = sorted(jobs.listed_results(spark, f"{root}/cleaned", manifest).drop("file_name").collect())
     want = sorted(clean_reviews(scan_manifest(spark, manifest, f"file://{folder}")).collect())
     assert got == want and len(got) >= 3
+
+
+def test_exports_are_loaded_as_they_land(spark):
+    folder = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    base, raw = f"file://{folder}", scratch_path(spark, "raw")
+    manifest = spark.createDataFrame([("a.tsv",), ("b.tsv",), ("a.tsv\r",), ("never.tsv",), ("no rows.tsv",)], MANIFEST_SCHEMA)
+    _write(folder, "a.tsv", FILE_A)
+    _write(folder, "c.tsv", FILE_C)
+    assert load_new_exports(spark, manifest, base, raw) == ["a.tsv"]
+    _write(folder, "b.tsv", FILE_B)
+    _write(folder, "no rows.tsv", [])
+    assert load_new_exports(spark, manifest, base, raw) == ["b.tsv", "no rows.tsv"]
+    assert load_new_exports(spark, manifest, base, raw) == []
+    assert sorted(r.file_name for r in loaded_table(spark, raw).collect()) == ["a.tsv"] * 4 + ["b.tsv"] * 2
+    assert [r.file_name for r in missing_exports(spark, manifest, base).collect()] == ["never.tsv"]
