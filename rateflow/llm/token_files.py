@@ -20,9 +20,8 @@ from rateflow.llm.tables import id_and_text, running_totals
 from rateflow.llm.token_ids import END_ID, documents_as_ids
 
 SHARD_TOKENS = 1 << 20
-ROUNDS = 3
-PAIRS_A_ROUND = 1024
-MIN_PAIR_COUNT = 8
+SLOT_BITS = 18
+MIN_PAIR_COUNT = 32  # pairs that occur as often in a shard are frequent
 
 SHARD_SCHEMA = (
     "first_doc_id long, n_tokens long, doc_ids array<long>, doc_symbols array<int>, "
@@ -42,23 +41,25 @@ ARROW_SHARD = pa.schema(
 )
 
 
-def frequent_pairs(symbols: np.ndarray, final: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The most frequent neighbouring pairs, sorted; the places where one of them starts; which one.
+def frequent_pairs(symbols: np.ndarray, final: np.ndarray, newest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Frequent neighbouring pairs, sorted; the places where one of them starts; which one.
 
-    ``final`` marks symbols that end a document; no pair starts with one. Pairs are
-    counted by hash first; only those in full hash slots are counted exactly.
+    Only pairs with a symbol from ``newest`` on are looked at. ``final`` marks symbols that
+    end a document; no pair starts with one. Pairs are counted by hash first; only those in
+    full hash slots are counted exactly.
     """
-    pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-    slots = (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
-    held = np.bincount(slots.view(np.int64), minlength=1 << 20)
-    full = held[held >= MIN_PAIR_COUNT]
-    least = np.partition(full, -PAIRS_A_ROUND)[-PAIRS_A_ROUND] if len(full) > PAIRS_A_ROUND else MIN_PAIR_COUNT
-    places = np.flatnonzero((held >= least)[slots] & ~final[:-1])
-    found, counts = np.unique(pairs[places], return_counts=True)
+    new = symbols >= newest
+    places = np.flatnonzero((new[:-1] | new[1:]) & ~final[:-1])
+    pairs = symbols[places].astype(np.uint64) << np.uint64(32) | symbols[places + 1]
+    slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+    full = (np.bincount(slots, minlength=1 << SLOT_BITS) >= MIN_PAIR_COUNT)[slots]
+    places, pairs = places[full], pairs[full]
+    found, counts = np.unique(pairs, return_counts=True)
     found = found[counts >= MIN_PAIR_COUNT]
-    at = np.searchsorted(found, pairs[places])
-    known = at < len(found)
-    known[known] = found[at[known]] == pairs[places[known]]
+    if not len(found):
+        return found, places[:0], places[:0]
+    at = np.minimum(np.searchsorted(found, pairs), len(found) - 1)
+    known = found[at] == pairs
     return found, places[known], at[known]
 
 
@@ -67,25 +68,29 @@ def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
 
     Symbols from ``vocabulary`` on are rules, in order; a rule is the pair of symbols
     it replaced. ``lengths`` has the number of ids of each rule. Each round replaces
-    many frequent pairs at once; where they overlap, every other one from the left.
+    all frequent pairs at once; where they overlap, every other one from the left. That
+    leaves none of them, so later ones hold a symbol of the last round. Rounds go on until
+    no pair is frequent.
     """
     symbols = ids.astype(np.uint32)
     vocabulary = int(symbols.max(initial=0)) + 1
     rules = np.zeros((0, 2), dtype=np.uint32)
     lengths = np.zeros(0, dtype=np.uint32)
     is_final = np.arange(vocabulary) == END_ID  # by symbol
-    for _ in range(ROUNDS):
-        if len(symbols) < 2:
-            break
-        pairs, places, at = frequent_pairs(symbols, is_final[symbols])
+    newest = 0
+    while len(symbols) > 1:
+        pairs, places, at = frequent_pairs(symbols, is_final[symbols], newest)
         if not len(pairs):
             break
         run = np.flatnonzero(np.diff(places, prepend=-2) != 1)  # where runs of overlapping pairs begin
         of_run = np.arange(len(places)) - np.repeat(run, np.diff(run, append=len(places)))
         places, at = places[of_run % 2 == 0], at[of_run % 2 == 0]
         new = np.stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
-        symbols[places] = vocabulary + len(rules) + at
-        symbols = np.delete(symbols, places + 1)
+        newest = vocabulary + len(rules)
+        symbols[places] = newest + at
+        kept = np.ones(len(symbols), dtype=bool)
+        kept[places + 1] = False
+        symbols = symbols[kept]
         rules = np.concatenate([rules, new])
         is_final = np.concatenate([is_final, is_final[new[:, 1]]])
         lengths = np.concatenate([lengths, symbol_lengths(new.ravel(), vocabulary, lengths).reshape(-1, 2).sum(axis=1)])
@@ -184,19 +189,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ids = expand(symbols, vocabulary, rules).astype("<u4")
                 before = np.concatenate([[0], np.cumsum(symbol_lengths(symbols, vocabulary, lengths))])
                 starts = before[np.array(row["doc_symbols"])]
-                stops = np.append(starts[1:], len(ids))
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "doc_id": pa.array(row["doc_ids"], pa.int64()),
-                        "shard": pa.array([row["first_doc_id"]] * len(starts), pa.int64()),
-                        "start_in_shard": pa.array(starts, pa.int64()),
-                        "ids": pa.array([ids[a:b].tobytes() for a, b in zip(starts, stops)], pa.binary()),
-                    }
-                )
+                offsets = pa.array(4 * np.append(starts, len(ids)), pa.int64())
+                texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, offsets.buffers()[1], pa.py_buffer(ids)])
+                columns = [pa.array(row["doc_ids"], pa.int64()), pa.array(starts + row["before"], pa.int64()), texts.cast(pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "ids"])
 
     shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
     ahead = running_totals(shards.select("first_doc_id", "n_tokens"), "first_doc_id", {"before": "n_tokens"})
-    decoded = shards.mapInArrow(documents, "doc_id long, shard long, start_in_shard long, ids binary")
-    return decoded.join(ahead.select(F.col("first_doc_id").alias("shard"), "before"), "shard").select(
-        "doc_id", (F.col("before") + F.col("start_in_shard")).alias("start"), "ids"
-    )
+    # Only compressed shards are joined; their ids are decoded where they are returned.
+    return shards.join(ahead.select("first_doc_id", "before"), "first_doc_id").mapInArrow(documents, "doc_id long, start long, ids binary")

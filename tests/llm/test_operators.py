@@ -194,6 +194,19 @@ def test_any_range_of_compressed_ids():
             assert (token_files.ids_between(a, b, *packed) == ids[a:b]).all()
 
 
+def test_no_pair_stays_frequent():
+    draw = np.random.default_rng(1)
+    passage = draw.integers(1, 5000, 700)
+    ids = np.concatenate([part for _ in range(100) for part in (passage, draw.integers(0, 40, 300))]).astype(np.uint32)
+    vocabulary, rules, lengths, symbols = token_files.compress(ids)
+    final = {token_files.END_ID}
+    for i, (_, right) in enumerate(rules.tolist(), vocabulary):
+        final |= {i} if right in final else set()
+    left = Counter(pair for pair in zip(symbols.tolist(), symbols[1:].tolist()) if pair[0] not in final)
+    assert max(left.values()) < token_files.MIN_PAIR_COUNT
+    assert lengths.max() > 500  # the passage has become few symbols
+
+
 def test_packing(docs, empty):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces, ids = packing.pack_documents(docs, tokenizer).collect(), library_ids()
