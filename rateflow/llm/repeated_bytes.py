@@ -4,17 +4,21 @@ Only texts around anchors that occur twice can hold repeated strings. Equal stre
 are combined first; the suffixes of the distinct ones are then sorted, which brings
 equal strings together, and the first place of each string keeps it. The stretches of a
 frequent anchor (that of a common line, say) are dealt over many tasks; each sorts its
-share, and the shares are then merged by the whole string.
+share, and the shares are then merged by a digest of 128 bits of each string.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from rateflow.llm.repeated_passages import BYTE_VALUES
 from rateflow.llm.repeats import Windows, covered, is_among, runs, with_shared_anchors
@@ -23,6 +27,7 @@ from rateflow.llm.tables import id_and_text
 
 LONGEST_STRETCH = 256  # windows
 MANY_STRETCHES = 1000  # of one anchor; so many are sorted at once
+COMBINED_BYTES = 32_000_000  # of stretches, before they are sent on
 
 
 def byte_symbols(text: bytes) -> np.ndarray:
@@ -38,6 +43,18 @@ def suffixes_of(stretches: list[tuple[bytes, int, int]], length: int) -> list[tu
     ]
 
 
+def distinct_suffixes(stretches: list[tuple[bytes, int, int]], length: int) -> list[tuple[bytes, tuple[int, int]]]:
+    """Every distinct string of ``length`` bytes in ``stretches``, with its first place.
+
+    A string whose hash occurs once occurs once itself; only the others are sorted.
+    """
+    strings = suffixes_of(stretches, length)
+    hashes = [hash(string) for string, _ in strings]
+    counts = Counter(hashes)
+    alone = [x for x, h in zip(strings, hashes) if counts[h] == 1]
+    return alone + sort_distinct([x for x, h in zip(strings, hashes) if counts[h] > 1])
+
+
 def first_places(stretches: list[tuple[bytes, int, int]], length: int) -> list[tuple[int, int, int]]:
     """Places that are the first of their string of ``length`` bytes, as (doc_id, start, how many in a row).
 
@@ -49,7 +66,7 @@ def first_places(stretches: list[tuple[bytes, int, int]], length: int) -> list[t
         if n == 1 or len({text[k : k + length] for k in range(n)}) == n:
             return [(doc_id, start, n)]
     out: list[tuple[int, int, int]] = []
-    for doc_id, start in sorted(place for _, place in sort_distinct(suffixes_of(stretches, length))):
+    for doc_id, start in sorted(place for _, place in distinct_suffixes(stretches, length)):
         if out and out[-1][0] == doc_id and out[-1][1] + out[-1][2] == start:
             out[-1] = (doc_id, out[-1][1], out[-1][2] + 1)
         else:
@@ -92,7 +109,14 @@ def without_repeated_bytes(
         anchors = windows.anchors(text)[0]
         return anchors, is_among(anchors, np.array(shared, dtype=np.int64).view(np.uint64))
 
+    def rows_of_stretches(found: dict[tuple[int, bool, bytes], tuple[int, int]]) -> pa.RecordBatch:
+        rows = [(*key, *place) for key, place in found.items()]
+        types = (pa.int64(), pa.bool_(), pa.binary(), pa.int64(), pa.int32())
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["anchor", "frequent", "stretch", "doc_id", "start"])
+
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The stretches around shared anchors, equal ones combined while they fit in memory."""
+        found, held = {}, 0
         for batch in batches:
             for doc_id, text, shared, frequent in zip(*(c.to_pylist() for c in batch.columns)):
                 if shared:
@@ -103,22 +127,32 @@ def without_repeated_bytes(
                     stops = np.append(starts[1:], len(anchors))
                     cut = [(a, min(a + LONGEST_STRETCH, e)) for s, e in zip(starts[possible[starts]], stops[possible[starts]]) for a in range(s, e, LONGEST_STRETCH)]
                     keys = anchors.view(np.int64)[[a for a, _ in cut]].tolist()
-                    rows = [(key, key in frequent, text[a : e + length - 1], doc_id, a) for key, (a, e) in zip(keys, cut)]
-                    types = (pa.int64(), pa.bool_(), pa.binary(), pa.int64(), pa.int32())
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["anchor", "frequent", "stretch", "doc_id", "start"])
+                    for key, (a, e) in zip(keys, cut):
+                        stretch, place = (key, key in frequent, text[a : e + length - 1]), (doc_id, int(a))
+                        known = found.get(stretch)
+                        if known is None:
+                            held += len(stretch[2])
+                        if known is None or place < known:
+                            found[stretch] = place
+                    if held > COMBINED_BYTES:
+                        yield rows_of_stretches(found)
+                        found, held = {}, 0
+        if found:
+            yield rows_of_stretches(found)
 
     def originals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """First places; those of frequent anchors with their string, as they are only the first of a share."""
+        """First places; those of frequent anchors with a digest of their string, as they are only the first of a share."""
 
         def rows_of(places: list[tuple[bytes | None, int, int, int]]) -> pa.RecordBatch:
             types = (pa.binary(), pa.int64(), pa.int32(), pa.int32())
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*places), types)], ["string", "doc_id", "start", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*places), types)], ["digest", "doc_id", "start", "n"])
 
         places = []
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        for frequent, share in in_shares(rows, many):
+        distinct = (next(equal) for _, equal in groupby(rows, key=itemgetter(0, 2)))
+        for frequent, share in in_shares(distinct, many):
             if frequent:
-                places += [(string, *place, 1) for string, place in sort_distinct(suffixes_of(share, length))]
+                places += [(xxh3_128_digest(string), *place, 1) for string, place in distinct_suffixes(share, length)]
             else:
                 places += [(None, *place) for place in first_places(share, length)]
             if len(places) > 50_000:
@@ -146,20 +180,15 @@ def without_repeated_bytes(
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     marked = with_shared_anchors(id_and_text(docs, id_col, text_col), windows, many)
-    distinct = (
-        marked.mapInArrow(stretches, "anchor long, frequent boolean, stretch binary, doc_id long, start int")
-        .groupBy("anchor", "frequent", "stretch")
-        .agg(F.min(F.struct("doc_id", "start")).alias("place"))
-        .select("anchor", "frequent", "stretch", "place.doc_id", "place.start")
-    )
     share = F.when(F.col("frequent"), F.xxhash64("stretch"))
-    # Places without a string are final, so each is a group of its own.
-    final = F.when(F.col("string").isNull(), F.struct("doc_id", "start"))
+    # Places without a digest are final, so each is a group of its own.
+    final = F.when(F.col("digest").isNull(), F.struct("doc_id", "start"))
     first = (
-        distinct.repartition("anchor", share)
-        .sortWithinPartitions("anchor")
-        .mapInArrow(originals, "string binary, doc_id long, start int, n int")
-        .groupBy("string", final.alias("final"))
+        marked.mapInArrow(stretches, "anchor long, frequent boolean, stretch binary, doc_id long, start int")
+        .repartition("anchor", share)
+        .sortWithinPartitions("anchor", "stretch", "doc_id", "start")
+        .mapInArrow(originals, "digest binary, doc_id long, start int, n int")
+        .groupBy("digest", final.alias("final"))
         .agg(F.min(F.struct("doc_id", "start", "n")).alias("place"))
         .groupBy("place.doc_id")
         .agg(F.collect_list(F.array("place.start", "place.n")).alias("first"))
