@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from rateflow.llm.tables import id_and_text
 
 LONGEST_STRETCH = 256  # windows
 MANY_STRETCHES = 1000  # of one anchor; so many are sorted at once
+PLACE = "<qi"  # a packed place is shorter than a digest, so never equal to one
 COMBINED_BYTES = 32_000_000  # of stretches, before they are sent on
 
 
@@ -141,20 +143,25 @@ def without_repeated_bytes(
             yield rows_of_stretches(found)
 
     def originals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """First places; those of frequent anchors with a digest of their string, as they are only the first of a share."""
+        """First places as doc_id and run (start << 32 | how many in a row).
 
-        def rows_of(places: list[tuple[bytes | None, int, int, int]]) -> pa.RecordBatch:
-            types = (pa.binary(), pa.int64(), pa.int32(), pa.int32())
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*places), types)], ["digest", "doc_id", "start", "n"])
+        Those of frequent anchors, only the first of a share so far, come with a digest of
+        their string. The others are final: their place stands in for the digest.
+        """
+
+        def rows_of(places: list[tuple[bytes, int, int]]) -> pa.RecordBatch:
+            types = (pa.binary(), pa.int64(), pa.int64())
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*places), types)], ["digest", "doc_id", "run"])
 
         places = []
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         distinct = (next(equal) for _, equal in groupby(rows, key=itemgetter(0, 2)))
         for frequent, share in in_shares(distinct, many):
             if frequent:
-                places += [(xxh3_128_digest(string), *place, 1) for string, place in distinct_suffixes(share, length)]
+                found = distinct_suffixes(share, length)
+                places += [(xxh3_128_digest(string), doc_id, start << 32 | 1) for string, (doc_id, start) in found]
             else:
-                places += [(None, *place) for place in first_places(share, length)]
+                places += [(pack(PLACE, doc_id, start), doc_id, start << 32 | n) for doc_id, start, n in first_places(share, length)]
             if len(places) > 50_000:
                 yield rows_of(places)
                 places = []
@@ -171,27 +178,25 @@ def without_repeated_bytes(
                 gone = np.zeros(len(text), dtype=bool)
                 if shared:
                     repeated = anchors_of(text, shared)[1]
-                    for start, n in first or []:
-                        repeated[start : start + n] = False
+                    for run in first or []:
+                        repeated[run >> 32 : (run >> 32) + (run & 0xFFFFFFFF)] = False
                     gone = covered(np.flatnonzero(repeated), length, len(text))
                 kept = np.frombuffer(text, dtype=np.uint8)[~gone].tobytes()
                 rows.append((doc_id, len(text), int(gone.sum()), len(runs(gone)[0]), kept))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    marked = with_shared_anchors(id_and_text(docs, id_col, text_col), windows, many)
+    marked = with_shared_anchors(id_and_text(docs, id_col, text_col), windows, many, keep=False)
     share = F.when(F.col("frequent"), F.xxhash64("stretch"))
-    # Places without a digest are final, so each is a group of its own.
-    final = F.when(F.col("digest").isNull(), F.struct("doc_id", "start"))
     first = (
         marked.mapInArrow(stretches, "anchor long, frequent boolean, stretch binary, doc_id long, start int")
         .repartition("anchor", share)
         .sortWithinPartitions("anchor", "stretch", "doc_id", "start")
-        .mapInArrow(originals, "digest binary, doc_id long, start int, n int")
-        .groupBy("digest", final.alias("final"))
-        .agg(F.min(F.struct("doc_id", "start", "n")).alias("place"))
+        .mapInArrow(originals, "digest binary, doc_id long, run long")
+        .groupBy("digest")
+        .agg(F.min(F.struct("doc_id", "run")).alias("place"))
         .groupBy("place.doc_id")
-        .agg(F.collect_list(F.array("place.start", "place.n")).alias("first"))
+        .agg(F.collect_list("place.run").alias("first"))
     )
     return marked.join(first, "doc_id", "left").mapInArrow(
         cleaned, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_bytes binary"

@@ -96,11 +96,12 @@ def is_among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return wanted[np.minimum(np.searchsorted(wanted, values), len(wanted) - 1)] == values
 
 
-def with_shared_anchors(docs: DataFrame, windows: Windows, many: int | None = None) -> DataFrame:
+def with_shared_anchors(docs: DataFrame, windows: Windows, many: int | None = None, keep: bool = True) -> DataFrame:
     """Documents (doc_id, text) with ``shared``: their anchors that occur at least twice in the corpus.
 
     ``shared`` is null where there are none. With ``many``, ``frequent`` holds those of
-    them that occur more often than that.
+    them that occur more often than that. Anchors are needed twice; unless they are to be
+    kept on disk (``keep``), they are found anew.
     """
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +111,9 @@ def with_shared_anchors(docs: DataFrame, windows: Windows, many: int | None = No
             lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.int64), *found])))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "anchors"])
 
-    listed = stored(docs.mapInArrow(anchors, "doc_id long, anchors array<long>"), "anchors")
+    listed = docs.mapInArrow(anchors, "doc_id long, anchors array<long>")
+    if keep:
+        listed = stored(listed, "anchors")
     repeated = listed.select(F.explode("anchors").alias("anchor")).groupBy("anchor").count().where("count > 1")
     lists = [F.collect_list("anchor").alias("shared")]
     if many is not None:
