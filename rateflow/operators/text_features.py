@@ -85,8 +85,12 @@ def explode_vector(df: DataFrame, vec_col: str, keep: list[str], index_name: str
 
 def hashed_term_counts(df: DataFrame, in_col: str = "stems", num_features: int = NUM_BUCKETS) -> DataFrame:
     """One row per (row, bucket) with a non-zero count: review_id, bucket, term_count."""
-    tf = hashing_tf(in_col, "term_freqs", num_features).transform(df.select("review_id", in_col))
-    rows = explode_vector(tf, "term_freqs", ["review_id"], "bucket", "term_count")
+    return vector_counts(hashing_tf(in_col, "term_freqs", num_features).transform(df.select("review_id", in_col)))
+
+
+def vector_counts(vectors: DataFrame) -> DataFrame:
+    """The entries of ``term_freqs`` vectors: review_id, bucket, term_count."""
+    rows = explode_vector(vectors, "term_freqs", ["review_id"], "bucket", "term_count")
     return rows.select("review_id", "bucket", F.col("term_count").cast("bigint").alias("term_count"))
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from rateflow.operators import drift
 from rateflow.operators import text_features as tf
+from rateflow.plans import model
 from rateflow.plans.common import cleaned
-from rateflow.plans.model import stemmed_rows
-from rateflow.session import reliable_checkpoint
+from rateflow.session import scratch_path, stored
 from rateflow.sources.tables import read_stop_words
 
 # Share of all stem occurrences a stem needs to count as frequent.
@@ -31,7 +31,7 @@ def kept_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tf.remove_stop_words(token_rows(spark, tables_dir), words, "tokens", "kept")
 
 
-def token_and_stem_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stemmed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned rows with tokens, kept tokens and stems."""
     return tf.stem_tokens(kept_rows(spark, tables_dir), "kept", "stems")
 
@@ -48,27 +48,23 @@ def remove_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stem_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """review_id and the Porter2 stems of its kept tokens."""
-    return token_and_stem_rows(spark, tables_dir).select("review_id", "stems")
+    return stemmed_rows(spark, tables_dir).select("review_id", "stems")
 
 
 def hashed_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cleaned row and bucket: how many of its stems hash there."""
-    return tf.hashed_term_counts(token_and_stem_rows(spark, tables_dir))
+    return tf.hashed_term_counts(stemmed_rows(spark, tables_dir))
 
 
-def idf_table(spark: SparkSession, tables_dir: str, reuse_counts: bool = False) -> tuple[DataFrame, DataFrame]:
+def idf_table(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """(hashed term counts, IDF weights) over all cleaned rows.
 
-    The document count needs no stemming, so it is a plain count of the
-    cleaned rows. With ``reuse_counts`` the term counts are checkpointed
-    once, so the weights and the weighted counts both read them without
-    stemming the text again.
+    The reviews are read and stemmed once, into one stored sparse vector each.
     """
-    documents = cleaned(spark, tables_dir).count()
-    counts = tf.hashed_term_counts(token_and_stem_rows(spark, tables_dir))
-    if reuse_counts:
-        counts = reliable_checkpoint(counts)
-    return counts, tf.idf_weights(counts, documents)
+    counted = tf.hashing_tf("stems", "term_freqs").transform(stemmed_rows(spark, tables_dir).select("review_id", "stems"))
+    vectors = stored(counted.select("review_id", "term_freqs"), scratch_path(spark, "term_vectors"))
+    counts = tf.vector_counts(vectors)
+    return counts, tf.idf_weights(counts, vectors.count())
 
 
 def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,27 +74,26 @@ def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tf_idf_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cleaned row and bucket: term_count * idf, zero weights left out."""
-    counts, weights = idf_table(spark, tables_dir, reuse_counts=True)
-    return tf.tf_idf(counts, weights)
+    return tf.tf_idf(*idf_table(spark, tables_dir))
 
 
 def term_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per distinct stem: rows containing it and total occurrences."""
-    return tf.term_document_frequency(token_and_stem_rows(spark, tables_dir))
+    return tf.term_document_frequency(stemmed_rows(spark, tables_dir))
 
 
 def frequent_terms_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stems making up at least 0.1% of all stem occurrences, with their counts."""
-    return tf.frequent_terms(token_and_stem_rows(spark, tables_dir), FREQUENT_SUPPORT)
+    return tf.frequent_terms(stemmed_rows(spark, tables_dir), FREQUENT_SUPPORT)
 
 
 def top_terms_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 most frequent stems for rating above 3 and for the rest."""
-    return tf.top_terms_by_label(token_and_stem_rows(spark, tables_dir), 20)
+    return tf.top_terms_by_label(stemmed_rows(spark, tables_dir), 20)
 
 
 def distinct_stems(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return token_and_stem_rows(spark, tables_dir).select(F.explode("stems").alias("term")).distinct()
+    return stemmed_rows(spark, tables_dir).select(F.explode("stems").alias("term")).distinct()
 
 
 def hash_bucket_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +103,7 @@ def hash_bucket_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch estimates of distinct tokens and distinct stems, in one pass."""
-    rows = token_and_stem_rows(spark, tables_dir)
+    rows = stemmed_rows(spark, tables_dir)
     tagged = F.concat(
         F.transform("tokens", lambda x: F.struct(F.lit("t").alias("kind"), x.alias("v"))),
         F.transform("stems", lambda x: F.struct(F.lit("s").alias("kind"), x.alias("v"))),
@@ -127,27 +122,22 @@ def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token and vocabulary sizes along the text steps, as one row.
 
-    Stems are computed once and cached; each exact distinct count is its
-    own aggregation over the cached rows.
+    Tokens and stems are counted by term in one pass; every size is a sum over
+    those counts. Each kept token has one stem.
     """
-    rows = token_and_stem_rows(spark, tables_dir).select("tokens", "kept", "stems").persist()
-    try:
-        sizes = rows.agg(
-            F.sum(F.size("tokens")).cast("bigint").alias("total_tokens"),
-            F.sum(F.size("kept")).cast("bigint").alias("kept_tokens"),
-        ).first()
-        distinct_tokens = rows.select(F.explode("tokens").alias("t")).distinct().count()
-        stems = rows.select(F.explode("stems").alias("term")).distinct()
-        distinct_stem_count = stems.count()
-        used_buckets = tf.term_buckets(stems).select("bucket").distinct().count()
-    finally:
-        rows.unpersist()
-    return spark.createDataFrame(
-        [(sizes.total_tokens or 0, distinct_tokens, sizes.kept_tokens or 0, distinct_stem_count, used_buckets)],
-        "total_tokens bigint, distinct_tokens bigint, kept_tokens bigint, distinct_stems bigint, used_buckets bigint",
+    tagged = lambda column, is_stem: F.transform(column, lambda term: F.struct(F.lit(is_stem).alias("is_stem"), term.alias("term")))
+    found = stemmed_rows(spark, tables_dir).select(F.explode(F.concat(tagged("tokens", False), tagged("stems", True))).alias("t"))
+    terms = tf.term_buckets(found.groupBy("t.is_stem", "t.term").agg(F.count(F.lit(1)).alias("n")))
+    is_stem = F.col("is_stem")
+    return terms.agg(
+        F.coalesce(F.sum(F.when(~is_stem, F.col("n"))), F.lit(0)).alias("total_tokens"),
+        F.count_if(~is_stem).alias("distinct_tokens"),
+        F.coalesce(F.sum(F.when(is_stem, F.col("n"))), F.lit(0)).alias("kept_tokens"),
+        F.count_if(is_stem).alias("distinct_stems"),
+        F.count_distinct(F.when(is_stem, F.col("bucket"))).alias("used_buckets"),
     )
 
 
 def file_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file and column, how far its values are from those of all earlier files."""
-    return drift.file_drift(stemmed_rows(spark, tables_dir))
+    return drift.file_drift(model.stemmed_rows(spark, tables_dir))
