@@ -2,8 +2,8 @@
 
 Patterns with checks find the regular forms. A character tagger trained on what they
 find also recognises forms they miss, such as phone numbers without a country code.
-It reads overlapping windows around digits and "@"; each character takes its tag from
-the window where it is farthest from an edge.
+It reads overlapping windows around digits and "@"; each span is taken from the window
+where it is farthest from an edge.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateflow.llm.repeats import runs
@@ -29,10 +29,8 @@ PATTERNS = {
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 TRIGGER = re.compile(r"[0-9@]")
-LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]*$")
-COUNTRY_CODE = re.compile(r"\+[0-9]+[ .-]?")
-WINDOW, STRIDE = 48, 24
-CLASSES = 98  # other, digit, lower-case letter, capital, then each printable ASCII mark by its code
+WINDOW, STRIDE = 64, 32
+CLASSES = 99  # other, digit, lower-case letter, capital, each printable ASCII mark by its code, white space
 SPANS = "array<struct<kind:string,start:int,end:int,learned:boolean>>"
 
 Span = tuple[str, int, int]
@@ -71,7 +69,7 @@ def character_classes(text: str) -> np.ndarray:
     out[(points >= 0x30) & (points <= 0x39)] = 1
     out[(points >= 0x61) & (points <= 0x7A)] = 2
     out[(points >= 0x41) & (points <= 0x5A)] = 3
-    out[points == 0x20] = 4 - 1 + 94
+    out[(points == 0x20) | (points >= 0x09) & (points <= 0x0D)] = CLASSES - 1
     return out
 
 
@@ -84,52 +82,82 @@ def window_starts(text: str) -> np.ndarray:
 
 def windows_of(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """``values`` in each window, zero outside the text: (WINDOW, windows)."""
-    padded = np.concatenate([np.zeros(WINDOW, np.int64), values, np.zeros(WINDOW, np.int64)])
+    padded = np.pad(values, WINDOW)
     return padded[starts[None, :] + WINDOW + np.arange(WINDOW)[:, None]]
 
 
+def matched_forms(text: str) -> list[Span]:
+    """(kind, start, end) of what has the form of each kind, whatever its digits say.
+
+    Only arithmetic tells a valid card number from another number of its length, so the
+    tagger learns forms and the checks of each kind follow.
+    """
+    enough = lambda kind, found: kind != "card" or 13 <= sum(map(str.isdigit, found)) <= 19
+    return [(k, m.start(), m.end()) for k in KINDS for m in PATTERNS[k].finditer(text) if enough(k, m[0])]
+
+
+def other_writings(kind: str, text: str) -> list[str]:
+    """The same phone or card number as people also write it."""
+    groups = re.findall(r"[0-9]+", text)
+    if kind == "card":
+        digits = "".join(groups)
+        return [mark.join(digits[k : k + 4] for k in range(0, len(digits), 4)) for mark in ("", " ", "-")]
+    if kind != "phone" or len(groups) < 3:
+        return []
+    local = groups[1:]
+    return [f"({local[0]}) {'-'.join(local[1:])}", *(mark.join(local) for mark in " -."), *("+" + mark.join(groups) for mark in " -.")]
+
+
 def labelled_texts(text: str) -> Iterator[tuple[str, list[Span]]]:
-    """A text with its pattern spans, and again with the country codes of its phone numbers left out."""
-    spans = pattern_spans(text)
+    """A text with its spans, and the surroundings of each number again with the number written otherwise."""
+    spans = matched_forms(text)
     yield text, spans
-    if any(kind == "phone" for kind, _, _ in spans):
-        out, moved, at = "", [], 0
-        for kind, start, end in sorted(spans, key=lambda s: s[1]):
-            if start < at:
-                continue
-            out += text[at:start]
-            kept = COUNTRY_CODE.sub("", text[start:end], count=1) if kind == "phone" else text[start:end]
-            moved.append((kind, len(out), len(out) + len(kept)))
-            out, at = out + kept, end
-        yield out + text[at:], moved
-
-
-def learn_tagger(docs: DataFrame, text_col: str = "text", max_windows: int = 3000, steps: int = 150) -> Tagger | None:
+    for kind, start, end in spans:
+        before, after = text[max(0, start - WINDOW) : start], text[end : end + WINDOW]
+        for written in other_writings(kind, text[start:end]):
+            near = before + written + after
+            inside = (kind, len(before), len(before) + len(written))
+            apart = [s for s in matched_forms(near) if s[2] <= inside[1] or inside[2] <= s[1]]
+            yield near, [*apart, inside]
+
+
+def labelled_windows(text: str) -> Iterator[tuple[int, bytes]]:
+    """(the tag it serves to learn, character classes and tags) of every window of a text."""
+    for written, spans in labelled_texts(text) if TRIGGER.search(text) else ():
+        tags = np.zeros(len(written), dtype=np.int64)
+        for kind, start, end in spans:
+            tags[start:end] = KINDS.index(kind) + 1
+        starts = window_starts(written)
+        tags = windows_of(tags, starts)
+        both = np.concatenate([windows_of(character_classes(written), starts), tags]).astype(np.uint8)
+        yield from zip(tags.max(axis=0).tolist(), map(bytes, both.T))
+
+
+def learn_tagger(docs: DataFrame, text_col: str = "text", max_windows: int = 3000, steps: int = 300) -> Tagger | None:
     """Train the tagger on windows of ``docs``, labelled by the patterns.
 
-    It sees at most ``max_windows`` windows, those with the smallest hashes of the whole
-    table, so the sample doesn't depend on how the table is stored. None if no text has
-    a digit or "@".
+    It sees at most ``max_windows`` windows, as many of each kind as of those without
+    personal data: the ones with the smallest hashes of the whole table, so the sample
+    doesn't depend on how the table is stored. None if no text has a digit or "@".
     """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for whole in batch.column("text").to_pylist():
-                if not TRIGGER.search(whole):
-                    continue
-                for text, spans in labelled_texts(whole):
-                    tags = np.zeros(len(text), dtype=np.int64)
-                    for kind, start, end in spans:
-                        tags[start:end] = KINDS.index(kind) + 1
-                    starts = window_starts(text)
-                    both = np.concatenate([windows_of(character_classes(text), starts), windows_of(tags, starts)])
-                    found += [w.astype(np.uint8).tobytes() for w in both.T]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["window"])
+            for text in batch.column("text"):
+                found = list(labelled_windows(text.as_py()))
+                if found:
+                    tags, held = zip(*found)
+                    yield pa.RecordBatch.from_arrays([pa.array(tags, pa.int32()), pa.array(held, pa.binary())], ["tag", "window"])
 
     texts = docs.select(docs[text_col].alias("text")).dropna()
-    sample = texts.mapInArrow(windows, "window binary").distinct().orderBy(F.xxhash64("window"), "window").limit(max_windows)
-    rows = [bytes(r.window) for r in sample.collect()]
+    ranked = Window.partitionBy("tag").orderBy(F.xxhash64("window"), "window")
+    sample = (
+        texts.mapInArrow(windows, "tag int, window binary")
+        .distinct()
+        .withColumn("place", F.row_number().over(ranked))
+        .where(F.col("place") <= max_windows // (len(KINDS) + 1))  # applied in each task before the shuffle too
+    )
+    rows = sorted(bytes(r.window) for r in sample.select("window").collect())
     if not rows:
         return None
     both = np.frombuffer(b"".join(rows), dtype=np.uint8).reshape(-1, 2 * WINDOW).T.astype(np.int64)
@@ -138,27 +166,42 @@ def learn_tagger(docs: DataFrame, text_col: str = "text", max_windows: int = 300
     return tagger
 
 
+def spans_in_window(tags: np.ndarray, start: int, size: int) -> list[tuple[int, Span]]:
+    """(-margin, span) of the tagged spans in the window of a text of ``size`` that begins at ``start``.
+
+    The margin is the distance to the nearest edge of the window behind which text goes on.
+    """
+    edges = np.flatnonzero(np.diff(tags, prepend=0, append=0)).tolist()
+    found = []
+    for a, b in zip(edges, edges[1:]):
+        if tags[a]:
+            margin = min(a if start > 0 else WINDOW, WINDOW - b if start + WINDOW < size else WINDOW)
+            found.append((-margin, (KINDS[tags[a] - 1], max(0, start + a), min(size, start + b))))
+    return found
+
+
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
-    """What the tagger finds in each text."""
+    """What the tagger finds in each text.
+
+    Where windows disagree, the span farthest from the edges of its window counts.
+    """
     starts = [window_starts(t) if TRIGGER.search(t) else np.zeros(0, np.int64) for t in texts]
-    windows = [windows_of(character_classes(t), s) for t, s in zip(texts, starts) if len(s)]
+    windows = [windows_of(character_classes(t).astype(np.uint8), s) for t, s in zip(texts, starts) if len(s)]
     if not windows:
         return [[] for _ in texts]
     joined = np.concatenate(windows, axis=1)
-    tags = np.concatenate([tagger.decode(joined[:, k : k + 2000]) for k in range(0, joined.shape[1], 2000)], axis=1)
-    centrality = np.minimum(np.arange(WINDOW), np.arange(WINDOW)[::-1])
-    out, at = [], 0
+    tags = np.concatenate([tagger.decode(joined[:, k : k + 2000]).astype(np.uint8) for k in range(0, joined.shape[1], 2000)], axis=1)
+    tagged, out, at = tags.any(axis=0), [], 0
     for text, first in zip(texts, starts):
-        best = np.full(len(text) + 2 * WINDOW, -1)
-        chosen = np.zeros(len(text) + 2 * WINDOW, dtype=np.int64)
-        for start, mine in zip(first + WINDOW, tags[:, at : at + len(first)].T):
-            better = centrality > best[start : start + WINDOW]
-            best[start : start + WINDOW][better] = centrality[better]
-            chosen[start : start + WINDOW][better] = mine[better]
+        found, taken, spans = [], np.zeros(len(text), dtype=bool), []
+        for k in np.flatnonzero(tagged[at : at + len(first)]).tolist():
+            found += spans_in_window(tags[:, at + k], int(first[k]), len(text))
         at += len(first)
-        chosen = chosen[WINDOW : WINDOW + len(text)]
-        spans = [(KINDS[k - 1], a, b) for k in range(1, len(KINDS) + 1) for a, b in zip(*runs(chosen == k))]
-        out.append([(k, int(a), int(b)) for k, a, b in spans])
+        for _, (kind, a, b) in sorted(found):
+            if a < b and not taken[a:b].any():
+                taken[a:b] = True
+                spans.append((kind, a, b))
+        out.append(sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1])))
     return out
 
 

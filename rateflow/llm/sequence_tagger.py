@@ -65,7 +65,7 @@ class Tagger:
             to_cell, to_state = to_cell * keep, slopes[t] @ back.T
         given = np.zeros_like(self.weights[f"{side}_in"])
         np.add.at(given, x, slopes)
-        return {f"{side}_in": given, f"{side}_back": np.einsum("tnh,tng->hg", states[:-1], slopes)}
+        return {f"{side}_in": given, f"{side}_back": np.tensordot(states[:-1], slopes, ((0, 1), (0, 1)))}
 
     def _outputs(self, x: np.ndarray):
         left, right = self._read(x, "left"), self._read(x[::-1], "right")
@@ -90,7 +90,7 @@ class Tagger:
         loss = total.sum() - (scores * true).sum() - (moves * seen).sum()
         to_both = wanted @ self.weights["out"].T
         found = {
-            "out": np.einsum("tnh,tnk->hk", both, wanted),
+            "out": np.tensordot(both, wanted, ((0, 1), (0, 1))),
             "bias": wanted.sum(axis=(0, 1)),
             "moves": (np.exp(pairs).sum(axis=(0, 1)) - seen) / n,
         }
@@ -98,7 +98,7 @@ class Tagger:
         found |= self._read_gradient(x[::-1], "right", right, to_both[::-1, :, self.hidden :])
         return loss / n, found
 
-    def fit(self, x: np.ndarray, tags: np.ndarray, steps: int = 250, batch: int = 96, rate: float = 0.02, seed: int = 0) -> None:
+    def fit(self, x: np.ndarray, tags: np.ndarray, steps: int = 250, batch: int = 64, rate: float = 0.02, seed: int = 0) -> None:
         """Train with Adam on random batches of the given sequences."""
         draw = np.random.default_rng(seed)
         mean = {name: np.zeros_like(w) for name, w in self.weights.items()}
