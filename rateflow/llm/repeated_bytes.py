@@ -112,7 +112,7 @@ def without_repeated_bytes(
         return anchors, is_among(anchors, np.array(shared, dtype=np.int64).view(np.uint64))
 
     def rows_of_stretches(found: dict[tuple[int, bool, bytes], tuple[int, int]]) -> pa.RecordBatch:
-        rows = [(*key, *place) for key, place in found.items()]
+        rows = sorted((*key, *place) for key, place in found.items())  # alike ones side by side compress better
         types = (pa.int64(), pa.bool_(), pa.binary(), pa.int64(), pa.int32())
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["anchor", "frequent", "stretch", "doc_id", "start"])
 
