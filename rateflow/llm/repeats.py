@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rateflow.llm.tables import stored
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
-WORD = np.uint64(0xFFFFFFFFFFFFFFFF)
+DROPPED_BITS = np.uint64(16)  # of anchors, which keeps shuffled rows small; texts that share one by chance are told apart later
 
 
 @lru_cache(maxsize=4)
@@ -80,7 +80,7 @@ class Windows:
         symbols = self.symbols(text)
         if len(symbols) < self.length:
             return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-        hashes = window_hashes(symbols, self.anchor_length)
+        hashes = window_hashes(symbols, self.anchor_length) >> DROPPED_BITS
         width = self.length - self.anchor_length + 1
         of_window = sliding(np.minimum, hashes, width)
         edge = np.zeros(width - 1, dtype=np.uint64)
