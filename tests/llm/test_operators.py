@@ -10,9 +10,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rateflow.llm import byte_pairs, languages, packing, personal_data, token_files
+from rateflow.llm import exact_duplicates as exact_index
 from rateflow.llm.exact_duplicates import exact_duplicates
 from rateflow.llm.near_duplicates import near_duplicates
 from rateflow.llm.quality_rules import quality_rules
@@ -75,6 +77,19 @@ def test_exact_duplicates(docs, empty):
     assert exact_duplicates(empty).count() == 0
 
 
+def test_copies_are_found_by_their_bytes_on_pages_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(exact_index, "text_key", lambda text: F.length(text).cast("long"))  # makes texts collide
+    texts = ["same"] * 300 + ["Same"] * 20 + ["else", "four", "four", "fives"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pages = exact_index.build_index(docs, capacity=20).groupBy("bucket", "page").agg(F.sum(F.size("doc_ids")).alias("n"))
+    held = [r.n for r in pages.collect()]
+    assert sum(held) == len(texts) and max(held) < 60
+    rows = {r.doc_id: r for r in exact_duplicates(docs, capacity=20).collect()}
+    found = Counter((r.keep_id, r.group_size) for r in rows.values())
+    assert found == {(319, 320): 320, (320, 1): 1, (322, 2): 2, (323, 1): 1}
+    assert {rows[i].chain for i in (0, 320, 321)} == {0, 1, 2} and rows[323].chain == 0
+
+
 def test_quality_measures(docs, empty):
     rows = by_id(quality_rules(docs))
     for i, text in enumerate(TEXTS):
