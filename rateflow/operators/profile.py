@@ -209,12 +209,29 @@ def from_year(df: DataFrame, min_year: int, col: str = "review_date") -> DataFra
     return df.where(F.col(col) >= F.lit(datetime.date(min_year, 1, 1)))
 
 
-def monthly_counts(df: DataFrame, min_year: int = 2005, col: str = "review_date") -> DataFrame:
+def rows_in_group(held: str | None) -> F.Column:
+    """Rows of a group, or the sum of ``held`` where each row stands for that many."""
+    return F.sum(held) if held else F.count(F.lit(1))
+
+
+def counts_by_date_and_rating(listed: DataFrame, usable: F.Column) -> DataFrame:
+    """Rows (reviews) per review_date, parsed star_rating and whether they are ``usable``.
+
+    Small however many rows there are, so several reports can share one pass.
+    """
+    return listed.groupBy(
+        "review_date", parse_rating("star_rating").alias("star_rating"), usable.alias("usable")
+    ).agg(F.count(F.lit(1)).alias("reviews"))
+
+
+def monthly_counts(
+    df: DataFrame, min_year: int = 2005, col: str = "review_date", held: str | None = None
+) -> DataFrame:
     """Rows per 'yyyy-MM' month from ``min_year`` on, ascending; empty months absent."""
     return (
         from_year(df, min_year, col)
         .groupBy(year_month(col).alias("review_month"))
-        .agg(F.count(F.lit(1)).alias("reviews"))
+        .agg(rows_in_group(held).alias("reviews"))
         .orderBy("review_month")
     )
 
@@ -228,9 +245,9 @@ def monthly_rating_mix(df: DataFrame, min_year: int = 2005, col: str = "review_d
     )
 
 
-def value_counts(df: DataFrame, col: str, count_name: str = "reviews") -> DataFrame:
+def value_counts(df: DataFrame, col: str, count_name: str = "reviews", held: str | None = None) -> DataFrame:
     """Rows per distinct value of ``col``, ascending by value."""
-    return df.groupBy(col).agg(F.count(F.lit(1)).alias(count_name)).orderBy(col)
+    return df.groupBy(col).agg(rows_in_group(held).alias(count_name)).orderBy(col)
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:

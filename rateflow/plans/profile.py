@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from rateflow.operators import history, profile
 from rateflow.operators.cleaning import clean_reviews as clean
-from rateflow.operators.cleaning import usable_condition, usable_rows
+from rateflow.operators.cleaning import usable_condition
 from rateflow.plans.common import cleaned, listed, usable
-from rateflow.session import scratch_path
+from rateflow.session import scratch_path, stored
 from rateflow.sources.sinks import write_parquet
 
 MIN_YEAR = 2005
@@ -98,20 +98,25 @@ def helpfulness_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.helpfulness_by_rating(usable(spark, tables_dir))
 
 
-def profile_reports(listed_df: DataFrame) -> dict[str, DataFrame]:
-    """Every exploratory report over one set of listed rows, as lazy DataFrames."""
-    usable_df = usable_rows(listed_df)
-    cleaned_df = clean(listed_df)
+def profile_reports(listed_df: DataFrame, cleaned_df: DataFrame) -> dict[str, DataFrame]:
+    """Every exploratory report over listed rows and the table cleaned from them.
+
+    Counts and dates come from one small table, stored first, and correlations from the
+    cleaned table; only the three summaries read the listed rows again.
+    """
+    path = scratch_path(listed_df.sparkSession, "review_counts")
+    counts = stored(profile.counts_by_date_and_rating(listed_df, usable_condition()), path)
+    usable_counts = counts.where("usable")
     return {
-        "row_count": listed_df.agg(F.count(F.lit(1)).alias("rows")),
+        "row_count": counts.agg(F.coalesce(F.sum("reviews"), F.lit(0)).alias("rows")),
         "numeric_summary": profile.numeric_summary(listed_df, profile.raw_numeric_columns()),
         "text_summary": profile.text_summary(listed_df, profile.raw_text_columns()),
         "missing_profile": profile.missing_profile(
             listed_df, {"listed": F.lit(True), "usable": usable_condition()}
         ),
-        "date_range": profile.date_range(usable_df),
-        "monthly_review_counts": profile.monthly_counts(usable_df, MIN_YEAR),
-        "rating_counts": profile.value_counts(usable_df, "star_rating"),
+        "date_range": profile.date_range(usable_counts),
+        "monthly_review_counts": profile.monthly_counts(usable_counts, MIN_YEAR, held="reviews"),
+        "rating_counts": profile.value_counts(usable_counts, "star_rating", held="reviews"),
         "correlation_matrix": profile.correlation_matrix(cleaned_df, CORRELATED_COLUMNS),
     }
 
@@ -124,9 +129,10 @@ def run_profile_job(listed_df: DataFrame, cleaned_target: str) -> DataFrame:
     aggregates, computed when the caller acts on the result.
     """
     write_parquet(clean(listed_df), cleaned_target)
+    reports = profile_reports(listed_df, listed_df.sparkSession.read.parquet(cleaned_target))
     outputs = [
         report.select(F.lit(name).alias("report"), F.to_json(F.struct("*")).alias("row"))
-        for name, report in profile_reports(listed_df).items()
+        for name, report in reports.items()
     ]
     return reduce(DataFrame.unionByName, outputs)
 
