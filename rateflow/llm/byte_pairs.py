@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -27,6 +28,10 @@ from rateflow.llm.token_ids import TextEncoder, slices_of
 #: The split pattern of the rank files: contractions, words, numbers, marks and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: What an encoding worker holds at once: text, and words whose ids it remembers. Decoding often runs in a second worker beside it.
+ENCODED_AT_ONCE = 2_000_000
+MAX_KNOWN_WORDS = 300_000
+
 
 class Vocabulary:
     """Byte strings and their ranks; a lower rank merges earlier, and every byte has one."""
@@ -147,12 +152,23 @@ class PrefixEncoding:
         return out[::-1]
 
 
-@lru_cache(maxsize=2)
-def read_vocabulary(ranks_file: str) -> Vocabulary:
-    """A vocabulary from lines of a base64 token and its rank."""
+def read_ranks(ranks_file: str) -> dict[bytes, int]:
+    """Byte strings and their ranks, from lines of a base64 token and its rank."""
     with open(ranks_file, "rb") as lines:
         pairs = (line.split() for line in lines if line.strip())
-        return Vocabulary({base64.b64decode(token): int(rank) for token, rank in pairs})
+        return {base64.b64decode(token): int(rank) for token, rank in pairs}
+
+
+@lru_cache(maxsize=2)
+def read_vocabulary(ranks_file: str) -> Vocabulary:
+    return Vocabulary(read_ranks(ranks_file))
+
+
+@lru_cache(maxsize=2)
+def token_bytes(ranks_file: str) -> pa.Array:
+    """The byte string of each id from 0 on; empty where no token has that rank."""
+    text = {rank: token for token, rank in read_ranks(ranks_file).items()}
+    return pa.array([text.get(k, b"") for k in range(max(text) + 1)], pa.binary())
 
 
 @lru_cache(maxsize=2)
@@ -176,7 +192,8 @@ def rank_encoder(ranks_file: str, split_pattern: str) -> TextEncoder:
             out.append(array("I", prefixes.tokens() if whole is None else [whole]).tobytes())
         return out
 
-    return TextEncoder(lambda pieces: [b"".join(map(encode_match, split.findall(p))) for p in pieces], encode_sorted)
+    encode = lambda pieces: [b"".join(map(encode_match, split.findall(p))) for p in pieces]
+    return TextEncoder(encode, encode_sorted, MAX_KNOWN_WORDS)
 
 
 def encode_documents(
@@ -194,7 +211,7 @@ def encode_documents(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = rank_encoder(ranks_file, split_pattern)
-        for batch in slices_of(batches):
+        for batch in slices_of(batches, ENCODED_AT_ONCE):
             ids, bounds = encoder.ids(batch.column("text"))
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "ids"])
@@ -206,19 +223,13 @@ def decode_documents(encoded: DataFrame, ranks_file: str) -> DataFrame:
     """The bytes that each row's ``ids`` stand for, as a binary column ``decoded`` beside doc_id and ids."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text = read_vocabulary(ranks_file).text
-        tokens = [text.get(k, b"") for k in range(max(text) + 1)]
-        lengths = np.array(list(map(len, tokens)), dtype=np.int64)
-        pool, starts = np.frombuffer(b"".join(tokens), dtype=np.uint8), np.cumsum(lengths) - lengths
+        tokens = token_bytes(ranks_file)
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
-                ids, offsets = part.column("ids").flatten().to_numpy(), part.column("ids").offsets.to_numpy()
-                sizes = lengths[ids]
-                ends = np.concatenate([[0], np.cumsum(sizes)])
-                data = pool[np.repeat(starts[ids] - ends[:-1], sizes) + np.arange(ends[-1])].tobytes()
-                bounds = ends[offsets - offsets[0]]
-                decoded = pa.array([data[a:b] for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+                ids, offsets = part.column("ids").flatten(), part.column("ids").offsets.to_numpy()
+                pieces = pa.ListArray.from_arrays(pa.array(offsets - offsets[0]), tokens.take(ids))
+                decoded = pc.binary_join(pieces, pa.scalar(b"", pa.binary()))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("ids"), decoded], ["doc_id", "ids", "decoded"])
 
     return encoded.mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")

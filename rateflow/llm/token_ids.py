@@ -13,7 +13,7 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -49,10 +49,11 @@ class TextEncoder:
     ``encode`` turns a list of strings into their ids, as little-endian unsigned
     32-bit numbers. ``encode_letters`` does so for sorted words of Latin letters, each
     with a space before it, which are always single matches of the split pattern. The
-    words seen are remembered until there are ``MAX_CACHED_PIECES``.
+    words seen are remembered; beyond ``max_known`` the later half is forgotten.
     """
 
-    def __init__(self, encode, encode_letters):
+    def __init__(self, encode, encode_letters, max_known: int = MAX_CACHED_PIECES):
+        self._max_known = max_known
         self._encode = encode
         self._encode_letters = encode_letters
         self._known: dict[str, bytes] = {}
@@ -92,8 +93,9 @@ class TextEncoder:
 
     def _words(self, words: list[str]) -> tuple[list[bytes], list[int]]:
         """The ids of " " and each word; which words hold white space that must not be cut before."""
-        if len(self._known) > MAX_CACHED_PIECES:
-            self._known.clear()
+        if len(self._known) > self._max_known:
+            # Frequent words are met early, so the older half is worth keeping.
+            self._known = dict(islice(self._known.items(), self._max_known // 2))
             self._rests = {"": b""}
         known = self._known
         found = list(map(known.get, words))
@@ -163,14 +165,14 @@ def library_encoder(tokenizer_file: str) -> TextEncoder:
     return TextEncoder(encode, encode_letters)
 
 
-def slices_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of documents with about ``SLICE_BYTES`` of text, to bound memory."""
+def slices_of(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of documents with about ``slice_bytes`` of text, to bound memory."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False))
         start = 0
         while start < len(ends):
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+            stop = max(start + 1, int(np.searchsorted(ends, before + slice_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
 

@@ -265,6 +265,14 @@ def test_byte_pairs_match_the_library(docs, empty):
         assert edited.last == byte_pairs.PrefixEncoding(vocabulary, data[:start] + b"tha" + data[stop:]).last
 
 
+def test_decoding_needs_no_merge_rules(spark, tmp_path):
+    ranks = tmp_path / "ranks"  # ids 2 and 4 have no token; "ab" comes without its parts, which only an encoder needs
+    ranks.write_text("YQ== 0\nYWI= 1\n4oI= 3\nrA== 5\n")
+    rows = [(1, [1, 0, 3, 5]), (2, []), (3, [2, 0])]
+    found = byte_pairs.decode_documents(spark.createDataFrame(rows, "doc_id long, ids array<int>"), str(ranks))
+    assert {r.doc_id: bytes(r.decoded) for r in found.collect()} == {1: "aba€".encode(), 2: b"", 3: b"a"}
+
+
 def test_personal_data(spark, empty):
     # Made up for the test: no real person's data.
     texts = [

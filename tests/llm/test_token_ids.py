@@ -23,3 +23,12 @@ def test_ids_are_those_of_whole_texts(texts):
     ids, bounds = library_encoder(PATH).ids(pa.array(texts))
     found = [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])]
     assert found == [LIBRARY.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_forgotten_words_are_encoded_anew():
+    encoder = library_encoder.__wrapped__(PATH)
+    encoder._max_known = 6
+    for texts in (["one two three four, five six"], ["two seven! six eight"], ["six two, one nine eight"]):
+        ids, _ = encoder.ids(pa.array(texts))
+        assert ids.tolist() == LIBRARY.encode(texts[0], add_special_tokens=False).ids
+    assert len(encoder._known) < 12
