@@ -1,6 +1,7 @@
 """Models are tuned on vectors without unused slots, and equal settings are fitted once."""
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.linalg import Vectors
 
 from rateflow.operators import encoding
@@ -36,3 +37,22 @@ def test_settings_without_penalty_are_one_model(spark, tmp_path, monkeypatch):
     areas = lr.cross_validate(compact, [(0.0, 0.0), (0.0, 0.5), (0.2, 0.5), (0.0, 1.0), (0.2, 0.0)], max_iter=20).avgMetrics
     assert fitted == [(0.0, 0.0), (0.2, 0.5), (0.2, 0.0)]
     assert len(areas) == 5 and areas[0] == areas[1] == areas[3]
+
+
+def test_a_model_of_used_slots_scores_whole_vectors(spark, tmp_path):
+    rows = _rows(spark)
+    compact = encoding.store_used_slots(rows, str(tmp_path / "compact"))
+    small = lr.fit_logistic(compact, reg_param=0.1, elastic_net_param=0.5, max_iter=20)
+    lr.on_whole_vectors(small, np.array([3, 500]), 100_000).write().save(str(tmp_path / "model"))
+    whole = LogisticRegressionModel.load(str(tmp_path / "model"))
+    given = {r.row: (r.probability, r.prediction) for r in lr.probabilities(small, compact, ["row"]).collect()}
+    found = {r.row: (r.probability, r.prediction) for r in lr.probabilities(whole, rows, ["row"]).collect()}
+    assert found.keys() == given.keys() and all(np.allclose(found[row], given[row]) for row in given)
+    assert (whole.numFeatures, whole.getRegParam(), whole.getElasticNetParam(), whole.getMaxIter()) == (100_000, 0.1, 0.5, 20)
+
+
+def test_fits_overlap_even_if_one_could_use_all_cores(spark, monkeypatch):
+    monkeypatch.setattr(lr, "LEAST_ROWS_PER_PARTITION", 5)
+    rows = _rows(spark).repartition(2 * spark.sparkContext.defaultParallelism)
+    train, at_once = lr.prepare_training(rows)
+    assert train.rdd.getNumPartitions() == 16 and at_once == 2
