@@ -30,6 +30,13 @@ def test_only_used_slots_are_kept(spark, tmp_path):
     assert np.allclose(whole.coefficients.toArray()[[3, 500]], small.coefficients.toArray(), atol=1e-6)
 
 
+def test_dense_vectors_keep_their_used_slots(spark, tmp_path):
+    rows = [(0, Vectors.dense([0.0, 2.0, 0.0, 1.0])), (1, Vectors.sparse(4, {1: 0.0, 3: 5.0})), (2, Vectors.dense([0.0] * 4))]
+    compact = encoding.store_used_slots(spark.createDataFrame(rows, ["row", "features"]), str(tmp_path / "compact"))
+    found = {r.row: r.features for r in compact.collect()}
+    assert found == {0: Vectors.sparse(2, {0: 2.0, 1: 1.0}), 1: Vectors.sparse(2, {1: 5.0}), 2: Vectors.sparse(2, {})}
+
+
 def test_settings_without_penalty_are_one_model(spark, tmp_path, monkeypatch):
     fitted, grid = [], lr.param_grid
     monkeypatch.setattr(lr, "param_grid", lambda model, settings: fitted.extend(settings) or grid(model, settings))
